@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidewell.session import cut_lineage
+
 _LOCAL_BITS = 33
 
 
@@ -59,7 +61,12 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
         sort_exprs.append(F.col(o).asc_nulls_first() if isinstance(o, str) else o)
     n = _partitions(df, num_partitions)
 
-    tagged = (
+    # The numbered rows are read twice (block counts, then the join), so
+    # they are checkpointed: range bounds are sampled from the input, and an
+    # input that comes out of a shuffle has no fixed row order, so a second
+    # evaluation could cut different ranges.  The checkpoint also means a
+    # lost executor never renumbers rows that were already counted.
+    tagged = cut_lineage(
         df.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("__mid", F.monotonically_increasing_id())
@@ -137,8 +144,8 @@ def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
     """
     sort_exprs = [F.col(c).asc_nulls_first() for c in order]
     n = _partitions(df, num_partitions)
-    part = (df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
-            .withColumn("__pid", F.spark_partition_id()))
+    part = cut_lineage(df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+                       .withColumn("__pid", F.spark_partition_id()))
     v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
     local_w = Window.partitionBy("__pid").orderBy(*sort_exprs) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,6 +12,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def per_series(df: DataFrame, keys: list[str], fn, schema: str) -> DataFrame:
+    """Run ``fn`` once per series with ``applyInPandas``.
+
+    The explicit hash repartition on the keys fixes the task count at the
+    shuffle-partition setting: adaptive execution would otherwise merge the
+    small daily table into very few tasks and run every series in one
+    Python worker.  The following groupBy reuses this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, *keys).groupBy(*keys).applyInPandas(fn, schema)
 
 
 # --------------------------------------------------------------------------
@@ -188,67 +201,74 @@ def _gauss_logpdf(x: np.ndarray, mu: np.ndarray, var: np.ndarray) -> np.ndarray:
     return -0.5 * (np.log(2 * np.pi * var)[None, :] + (x[:, None] - mu[None, :]) ** 2 / var[None, :])
 
 
-def fit_gaussian_hmm(x: np.ndarray, states: int = 2, iters: int = 30, tol: float = 1e-6):
+def fit_gaussian_hmm(x: np.ndarray, states: int = 2, iters: int = 30, tol: float = 1e-5):
     """Baum-Welch fit (scaled forward-backward) and Viterbi path.
 
     Initialised from the quantiles of ``x``; states are numbered by mean.
-    The recursions run over plain Python lists: with two or three states a
-    NumPy call per time step costs more than the arithmetic itself.
+    Emissions and the M-step are vectorised; only the time recursions run
+    as Python loops over floats, which for two states is faster than a
+    NumPy call per step.
     """
-    n = len(x)
+    xa = np.asarray(x, dtype=float)
+    n = len(xa)
     k = states
-    xs = [float(v) for v in x]
-    mu = [float(v) for v in (np.quantile(x, np.linspace(0.25, 0.75, k)) if n else np.zeros(k))]
-    var = [max(float(np.var(x)) if n else 1.0, 1e-6)] * k
+    mu = np.quantile(xa, np.linspace(0.25, 0.75, k)) if n else np.zeros(k)
+    var = np.full(k, max(float(np.var(xa)) if n else 1.0, 1e-6))
     off = 0.1 / max(k - 1, 1)
-    trans = [[0.9 if a == b else off for b in range(k)] for a in range(k)]
-    start = [1.0 / k] * k
+    trans = np.full((k, k), off) + np.eye(k) * (0.9 - off)
+    start = np.full(k, 1.0 / k)
     prev_ll = -np.inf
-    two_pi = 2 * np.pi
+    rk = range(k)
     for _ in range(iters):
-        logb = [[-0.5 * (np.log(two_pi * var[s]) + (v - mu[s]) ** 2 / var[s]) for s in range(k)] for v in xs]
-        shift = [max(row) for row in logb]
-        b = [[float(np.exp(l - sh)) for l in row] for row, sh in zip(logb, shift)]
-        alpha = [[0.0] * k for _ in range(n)]
+        logb = _gauss_logpdf(xa, mu, var)
+        shift = logb.max(axis=1)
+        b = np.exp(logb - shift[:, None]).tolist()
+        tr = trans.tolist()
+        alpha = [None] * n
         c = [1.0] * n
-        a0 = [start[s] * b[0][s] for s in range(k)]
+        a0 = [start[s] * b[0][s] for s in rk]
         c[0] = sum(a0) or 1e-300
         alpha[0] = [v / c[0] for v in a0]
         for t in range(1, n):
             prev = alpha[t - 1]
-            at = [sum(prev[r] * trans[r][s] for r in range(k)) * b[t][s] for s in range(k)]
-            c[t] = sum(at) or 1e-300
-            alpha[t] = [v / c[t] for v in at]
-        beta = [[1.0] * k for _ in range(n)]
-        xi = [[0.0] * k for _ in range(k)]
+            bt = b[t]
+            at = [sum(prev[r] * tr[r][s] for r in rk) * bt[s] for s in rk]
+            ct = sum(at) or 1e-300
+            c[t] = ct
+            alpha[t] = [v / ct for v in at]
+        beta = [None] * n
+        beta[n - 1] = [1.0] * k
+        xi = [[0.0] * k for _ in rk]
         for t in range(n - 2, -1, -1):
-            nb = [b[t + 1][s] * beta[t + 1][s] for s in range(k)]
-            beta[t] = [sum(trans[r][s] * nb[s] for s in range(k)) / c[t + 1] for r in range(k)]
-            for r in range(k):
-                for s in range(k):
-                    xi[r][s] += alpha[t][r] * trans[r][s] * nb[s] / c[t + 1]
-        gamma = []
-        for t in range(n):
-            g = [alpha[t][s] * beta[t][s] for s in range(k)]
-            tot = sum(g) or 1e-300
-            gamma.append([v / tot for v in g])
-        ll = float(sum(np.log(c)) + sum(shift))
-        start = gamma[0]
-        trans = [[xi[r][s] / (sum(xi[r]) or 1e-300) for s in range(k)] for r in range(k)]
-        w = [sum(g[s] for g in gamma) or 1e-300 for s in range(k)]
-        mu = [sum(g[s] * v for g, v in zip(gamma, xs)) / w[s] for s in range(k)]
-        var = [max(sum(g[s] * (v - mu[s]) ** 2 for g, v in zip(gamma, xs)) / w[s], 1e-6) for s in range(k)]
+            nb = [b[t + 1][s] * beta[t + 1][s] for s in rk]
+            ct = c[t + 1]
+            beta[t] = [sum(tr[r][s] * nb[s] for s in rk) / ct for r in rk]
+            at = alpha[t]
+            for r in rk:
+                ar = at[r] / ct
+                row = tr[r]
+                acc = xi[r]
+                for s in rk:
+                    acc[s] += ar * row[s] * nb[s]
+        ga = np.array(alpha) * np.array(beta)
+        ga /= np.maximum(ga.sum(axis=1, keepdims=True), 1e-300)
+        ll = float(np.sum(np.log(c)) + shift.sum())
+        start = ga[0]
+        xi_a = np.array(xi)
+        trans = xi_a / np.maximum(xi_a.sum(axis=1, keepdims=True), 1e-300)
+        w = np.maximum(ga.sum(axis=0), 1e-300)
+        mu = (ga * xa[:, None]).sum(axis=0) / w
+        var = np.maximum((ga * (xa[:, None] - mu[None, :]) ** 2).sum(axis=0) / w, 1e-6)
         if abs(ll - prev_ll) < tol * max(1.0, abs(ll)):
             break
         prev_ll = ll
     order = np.argsort(mu)
-    mu_a = np.array(mu)[order]
-    var_a = np.array(var)[order]
-    trans_a = np.array(trans)[np.ix_(order, order)]
-    start_a = np.array(start)[order]
-    logb = _gauss_logpdf(np.asarray(x, dtype=float), mu_a, var_a)
-    logt = np.log(np.maximum(trans_a, 1e-300))
-    delta = np.log(np.maximum(start_a, 1e-300)) + logb[0]
+    mu, var = mu[order], var[order]
+    trans = trans[np.ix_(order, order)]
+    start = start[order]
+    logb = _gauss_logpdf(xa, mu, var)
+    logt = np.log(np.maximum(trans, 1e-300))
+    delta = np.log(np.maximum(start, 1e-300)) + logb[0]
     back = np.zeros((n, k), dtype=int)
     for t in range(1, n):
         scores = delta[:, None] + logt
@@ -258,7 +278,7 @@ def fit_gaussian_hmm(x: np.ndarray, states: int = 2, iters: int = 30, tol: float
     path[-1] = int(delta.argmax())
     for t in range(n - 1, 0, -1):
         path[t - 1] = back[t, path[t]]
-    return path, mu_a, var_a
+    return path, mu, var
 
 
 def hmm_frame(keys: list[str], states: int = 2):

@@ -511,7 +511,7 @@ def cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     series = full.select("category", "i", F.coalesce("v.x", F.lit(0.0)).alias("x"),
                          F.coalesce("v.y", F.lit(0.0)).alias("y"))
     # One group per category holds one row per day of its span (calendar-bounded).
-    return series.groupBy("category").applyInPandas(
+    return sm.per_series(series, ["category"],
         sm.cross_correlation_frame(["category"]), "category string, lag int, c double")
 
 
@@ -533,14 +533,14 @@ GROUP BY 1, 2
 def cubic_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-a-knot cubic spline through each category's daily energy at quarter days."""
     s = _category_daily(spark, data_dir).select("category", "i", F.col("total_kw").alias("value"))
-    return s.groupBy("category").applyInPandas(
+    return sm.per_series(s, ["category"],
         sm.cubic_spline_frame(["category"], 4), "category string, x double, value double")
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, p: int = 5, steps: int = 10) -> DataFrame:
     """Ten-day ARIMA(5,1,0) forecast per category by conditional least squares."""
     s = _category_daily(spark, data_dir).select("category", "day", F.col("total_kw").alias("value"))
-    return s.groupBy("category").applyInPandas(
+    return sm.per_series(s, ["category"],
         sm.arima_frame(["category"], p, steps), "category string, day date, step int, forecast double")
 
 
@@ -557,7 +557,7 @@ def _consumer_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def additive_forecast(spark: SparkSession, data_dir: str, periods: int = 10) -> DataFrame:
     """Trend plus weekly season forecast with bands, per consumer, history included."""
     s = _consumer_daily(spark, data_dir)
-    return s.groupBy("consumer_id").applyInPandas(
+    return sm.per_series(s, ["consumer_id"],
         sm.additive_forecast_frame(["consumer_id"], periods),
         "consumer_id long, day date, y double, yhat double, yhat_lower double, yhat_upper double, "
         "is_forecast boolean")
@@ -566,7 +566,7 @@ def additive_forecast(spark: SparkSession, data_dir: str, periods: int = 10) ->
 def hidden_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-state Gaussian HMM of each consumer's daily energy, Viterbi state per day."""
     s = _consumer_daily(spark, data_dir)
-    return s.groupBy("consumer_id").applyInPandas(
+    return sm.per_series(s, ["consumer_id"],
         sm.hmm_frame(["consumer_id"], 2),
         "consumer_id long, day date, value double, state int, state_mean double, state_std double")
 
@@ -627,7 +627,7 @@ FROM k
 def spline_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps in each meter's daily mean power from a quadratic LS spline."""
     s = _meter_daily(spark, data_dir)
-    return s.groupBy("meter_id").applyInPandas(
+    return sm.per_series(s, ["meter_id"],
         sm.spline_fill_frame(["meter_id"]), "meter_id long, day date, value double, filled double")
 
 
