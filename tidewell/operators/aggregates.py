@@ -115,7 +115,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     wide = df.agg(*aggs)
     stack = F.explode(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.least(F.greatest(F.col(f"{a}__{b}"), F.lit(-1.0)), F.lit(1.0)).alias("r"))
+                 # greatest/least skip NULLs, so clip only defined values.
+                 F.when(F.col(f"{a}__{b}").isNotNull(),
+                        F.least(F.greatest(F.col(f"{a}__{b}"), F.lit(-1.0)), F.lit(1.0))).alias("r"))
         for a in cols for b in cols]))
     return wide.select(stack.alias("s")).select("s.*")
 

@@ -93,8 +93,15 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     )
 
 
+# Largest group whose values may sit in one aggregation buffer: Spark's
+# exact ``percentile`` keeps a group's distinct values in memory, so it is
+# only used when every group is known to be at most this large.
+IN_MEMORY_GROUP_LIMIT = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+                    by: Sequence[str] = (), num_partitions: int | None = None,
+                    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
     """Exact quantiles of ``value`` per group, linear interpolation.
 
     For each name -> p in ``probs`` the quantile is the value at position
@@ -102,9 +109,19 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     between the two neighbouring order statistics.  Returns one row per
     group with at least one non-NULL value: the ``by`` columns, ``n`` and
     one column per name.
+
+    One cheap aggregate first finds the largest group.  If no group exceeds
+    ``in_memory_limit`` values, a single ``percentile`` aggregate answers
+    exactly; otherwise the positions are computed by range partitioning
+    (``rank_within``), which splits any hot group over many tasks.
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("__c")) if by else vals.agg(F.count(F.lit(1)).alias("__c"))
+    largest = sizes.agg(F.max("__c")).first()[0] or 0
+    if largest <= in_memory_limit:
+        return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                     *[F.percentile("__v", float(p)).alias(name) for name, p in probs.items()])
     ranked = rank_within(vals, by, ["__v"], num_partitions, "__r", "__n")
     n1 = F.col("__n") - F.lit(1)
     wanted = None

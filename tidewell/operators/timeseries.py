@@ -194,21 +194,20 @@ def haar_levels(series: DataFrame, keys: Sequence[str], value: str, levels: int
     """
     keys = list(keys)
     root2 = 2 ** 0.5
-    cur = series.select(*keys, F.col(order).alias("k"), F.col(value).alias("a"))
+    cur = series.select(*keys, F.col(order).alias("__p"), F.col(value).alias("__a"))
     bands = []
     for level in range(1, levels + 1):
-        size = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.max_by("a", "k").alias("__last"))
-        pad = size.where(F.col("__n") % 2 == 1).select(*keys, F.col("__n").alias("k"), F.col("__last").alias("a"))
+        size = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.max_by("__a", "__p").alias("__last"))
+        pad = size.where(F.col("__n") % 2 == 1).select(*keys, F.col("__n").alias("__p"), F.col("__last").alias("__a"))
         full = cur.unionByName(pad)
-        pairs = full.groupBy(*keys, F.floor(F.col("k") / 2).cast("int").alias("k2")).agg(
-            F.max(F.when(F.col("k") % 2 == 0, F.col("a"))).alias("x0"),
-            F.max(F.when(F.col("k") % 2 == 1, F.col("a"))).alias("x1"))
-        detail = pairs.select(*keys, F.lit(f"cD{level}").alias("band"), F.col("k2").alias("k"),
-                              ((F.col("x0") - F.col("x1")) / root2).alias("coef"))
+        pairs = full.groupBy(*keys, F.floor(F.col("__p") / 2).cast("int").alias("__p2")).agg(
+            F.max(F.when(F.col("__p") % 2 == 0, F.col("__a"))).alias("__x0"),
+            F.max(F.when(F.col("__p") % 2 == 1, F.col("__a"))).alias("__x1"))
+        detail = pairs.select(*keys, F.lit(f"cD{level}").alias("band"), F.col("__p2").alias("__p"),
+                              ((F.col("__x0") - F.col("__x1")) / root2).alias("coef"))
         bands.append(detail)
-        cur = pairs.select(*keys, F.col("k2").alias("k"), ((F.col("x0") + F.col("x1")) / root2).alias("a"))
-    approx = cur.select(*keys, F.lit(f"cA{levels}").alias("band"), "k", F.col("a").alias("coef"))
-    out = approx
+        cur = pairs.select(*keys, F.col("__p2").alias("__p"), ((F.col("__x0") + F.col("__x1")) / root2).alias("__a"))
+    out = cur.select(*keys, F.lit(f"cA{levels}").alias("band"), "__p", F.col("__a").alias("coef"))
     for b in reversed(bands):
         out = out.unionByName(b)
-    return out.withColumn("k", F.col("k").cast("int"))
+    return out.select(*keys, "band", F.col("__p").cast("int").alias("k"), "coef")

@@ -296,7 +296,7 @@ def kmeans_risk(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
     data = _assembled(drop_missing(_risk(spark, data_dir), feats).select("obs_id", *feats), feats).cache()
     best = None
     for s in range(seed, seed + starts):
-        model = KMeans(k=k, seed=s, maxIter=300, tol=0.0, initMode="k-means||").fit(data)
+        model = KMeans(k=k, seed=s, maxIter=100, tol=1e-9, initMode="k-means||").fit(data)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
