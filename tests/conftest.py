@@ -16,9 +16,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine: a private temporary folder stands in for
         # the cluster's shared checkpoint folder.
-        work = tempfile.mkdtemp(prefix="tidewell-test-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work + "/checkpoints")
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewell-test-"))
     yield session
 
 

@@ -40,3 +40,34 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, name, job, sql):
     got = job(spark, sf001).toPandas()
     assert compare(got, duck(sql, sf001)) == []
+
+
+def test_grid_components_against_union_find(spark, sf001):
+    from tidewell.plans import grid
+    import pyarrow.parquet as pq
+    import os
+    links = pq.read_table(os.path.join(sf001, "grid_links.parquet")).to_pandas()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    neighbours = {}
+    for a, b in zip(links["from_node"], links["to_node"]):
+        find(a), find(b)
+        if a != b:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+            neighbours.setdefault(a, set()).add(b)
+            neighbours.setdefault(b, set()).add(a)
+    members = {}
+    for node in parent:
+        members.setdefault(find(node), []).append(node)
+    want = {n: (len(neighbours.get(n, ())), min(members[find(n)])) for n in parent}
+    got = {r.node: (r.degree, r.component) for r in grid.grid_components(spark, sf001).collect()}
+    assert got == want

@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     e = cut_lineage(edges.select("a", "b"))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(e).unionAll(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break

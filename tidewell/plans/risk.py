@@ -294,12 +294,18 @@ def kmeans_risk(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
     out = RunOutputs(spark, "kmeans_risk", out_dir)
     feats = ["volatility", "debt_ratio", "liquidity", "leverage"]
     data = _assembled(drop_missing(_risk(spark, data_dir), feats).select("obs_id", *feats), feats).cache()
-    best = None
-    for s in range(seed, seed + starts):
+    # The starts are independent fits on the cached rows: submit them as
+    # concurrent Spark jobs so the executors stay busy between iterations.
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(s):
         model = KMeans(k=k, seed=s, maxIter=100, tol=1e-9, initMode="k-means||").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
+        return model.summary.trainingCost, s, model
+
+    with ThreadPoolExecutor(max_workers=min(starts, 5)) as pool:
+        fits = list(pool.map(fit, range(seed, seed + starts)))
+    cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+    best = (cost, model)
     cost, model = best
     centres = [c.tolist() for c in model.clusterCenters()]
     out.metric("centres", centres)

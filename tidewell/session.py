@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        # Delete checkpoint files of this application once they are unused.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -56,6 +58,11 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints of this session."""
     root = _conf(spark, "spark.checkpoint.dir")
+    if root is None:
+        # A folder set on the context (setCheckpointDir) is the next choice.
+        ctx_dir = spark.sparkContext.getCheckpointDir()
+        if ctx_dir:
+            return ctx_dir.rstrip("/")
     if root is None:
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         root = warehouse.rstrip("/") + "/_tidewell_work"
