@@ -10,7 +10,7 @@ same raw product; canonical city and product labels; keep the first record
 per order id; recompute totals; drop price outliers by the 1.5 IQR rule;
 blank invalid ratings and fill them with the product's median rating; add
 the catalogue cost.  The order matters: medians are taken on raw labels and
-before deduplication, exactly as the original analysis did.
+before deduplication, so repeated records weigh in the fill values.
 """
 
 from __future__ import annotations
