@@ -32,6 +32,8 @@ CASES = [
     ("word_frequencies", reviews.word_frequencies, reviews.WORD_FREQUENCIES_SQL),
     ("bag_of_words", reviews.bag_of_words, reviews.BAG_OF_WORDS_SQL),
     ("standardize", risk.standardize_job, risk.STANDARDIZE_SQL),
+    ("naive_bayes_reviews", reviews.naive_bayes_reviews, reviews.NAIVE_BAYES_REVIEWS_SQL),
+    ("haar_wavelet", energy.haar_wavelet, energy.HAAR_WAVELET_SQL),
     ("upsert_meter_corrections", upserts.upsert_meter_corrections, upserts.UPSERT_METER_CORRECTIONS_SQL),
 ]
 

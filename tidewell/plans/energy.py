@@ -678,3 +678,23 @@ se AS (SELECT ph, pm - avg(pm) OVER () AS seasonal FROM ph)
 SELECT t.day, t.total_kw, t.filled_kw, t.trend, se.seasonal, t.filled_kw - t.trend - se.seasonal AS residual
 FROM t LEFT JOIN se ON t.i % 7 = se.ph
 """
+
+
+HAAR_WAVELET_SQL = _DAILY_CTE + """
+, n1 AS (SELECT category, count(*) AS n FROM v GROUP BY 1),
+p1 AS (SELECT category, i, total_kw AS a FROM v
+       UNION ALL SELECT v.category, n1.n, v.total_kw FROM v JOIN n1 USING (category)
+       WHERE n1.n % 2 = 1 AND v.i = n1.n - 1),
+l1 AS (SELECT category, i // 2 AS k, max(CASE WHEN i % 2 = 0 THEN a END) AS x0,
+              max(CASE WHEN i % 2 = 1 THEN a END) AS x1 FROM p1 GROUP BY 1, 2),
+a1 AS (SELECT category, k AS i, (x0 + x1) / sqrt(2) AS a FROM l1),
+n2 AS (SELECT category, count(*) AS n FROM a1 GROUP BY 1),
+p2 AS (SELECT category, i, a FROM a1
+       UNION ALL SELECT a1.category, n2.n, a1.a FROM a1 JOIN n2 USING (category)
+       WHERE n2.n % 2 = 1 AND a1.i = n2.n - 1),
+l2 AS (SELECT category, i // 2 AS k, max(CASE WHEN i % 2 = 0 THEN a END) AS x0,
+              max(CASE WHEN i % 2 = 1 THEN a END) AS x1 FROM p2 GROUP BY 1, 2)
+SELECT category, 'cA2' AS band, k::INT AS k, (x0 + x1) / sqrt(2) AS coef FROM l2
+UNION ALL SELECT category, 'cD2', k::INT, (x0 - x1) / sqrt(2) FROM l2
+UNION ALL SELECT category, 'cD1', k::INT, (x0 - x1) / sqrt(2) FROM l1
+"""
