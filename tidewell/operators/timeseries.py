@@ -25,17 +25,22 @@ def complete_days(values: DataFrame, keys: Sequence[str], day: str = "day",
                   value: str = "value", fill: float | None = None) -> DataFrame:
     """Every day from each key's first to last day, with the day index ``i``.
 
-    ``values`` holds at most one row per (keys, day).  Days without a row
-    get ``fill`` (NULL by default).
+    ``values`` holds at most one row per (keys, day).  One aggregate per key
+    gathers its days into a day -> value map (at most one entry per
+    calendar day of its span) and the full day sequence is exploded from
+    it, so the daily table is computed once and never joined back.  Days
+    without a row get ``fill`` (NULL by default).
     """
     keys = list(keys)
-    spans = values.groupBy(*keys).agg(F.min(day).alias("__d0"), F.max(day).alias("__d1"))
-    grid = spans.select(*keys, F.posexplode(F.sequence("__d0", "__d1", F.expr("INTERVAL 1 DAY")))
-                        .alias("i", day))
-    out = grid.join(values, [*keys, day], "left")
+    per_key = values.groupBy(*keys).agg(
+        F.min(day).alias("__d0"), F.max(day).alias("__d1"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(day), F.col(value)))).alias("__m"))
+    grid = per_key.select(*keys, "__m", F.posexplode(F.sequence("__d0", "__d1", F.expr("INTERVAL 1 DAY")))
+                          .alias("i", day))
+    v = F.try_element_at(F.col("__m"), F.col(day))
     if fill is not None:
-        out = out.withColumn(value, F.coalesce(F.col(value), F.lit(float(fill))))
-    return out.select(*keys, day, F.col("i").cast("int").alias("i"), value)
+        v = F.coalesce(v, F.lit(float(fill)))
+    return grid.select(*keys, day, F.col("i").cast("int").alias("i"), v.alias(value))
 
 
 def daily_aggregate(readings: DataFrame, keys: Sequence[str], ts: str, value: Column,
