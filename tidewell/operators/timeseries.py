@@ -195,24 +195,34 @@ def haar_levels(series: DataFrame, keys: Sequence[str], value: str, levels: int
 
     One level pairs positions (2k, 2k+1): approximation (a + b)/sqrt 2 and
     detail (a - b)/sqrt 2; an odd length first repeats its last value.
-    Each level is one ``groupBy(keys, k)``.
+    Each key's series (one value per calendar day) is gathered into an
+    array once and every level is array arithmetic inside that row.
     """
     keys = list(keys)
-    root2 = 2 ** 0.5
-    cur = series.select(*keys, F.col(order).alias("__p"), F.col(value).alias("__a"))
+    root2 = F.lit(2 ** 0.5)
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(order).alias("p"), F.col(value).alias("v"))))
+    arrays = series.groupBy(*keys).agg(F.transform(ordered, lambda e: e["v"]).alias("__a0"))
+
+    def padded(a):
+        return F.when(F.size(a) % 2 == 1, F.concat(a, F.array(F.element_at(a, -1)))).otherwise(a)
+
+    def half_range(a):
+        return F.sequence(F.lit(0), F.ceil(F.size(a) / 2).cast("int") - 1)
+
+    cur = "__a0"
     bands = []
     for level in range(1, levels + 1):
-        size = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.max_by("__a", "__p").alias("__last"))
-        pad = size.where(F.col("__n") % 2 == 1).select(*keys, F.col("__n").alias("__p"), F.col("__last").alias("__a"))
-        full = cur.unionByName(pad)
-        pairs = full.groupBy(*keys, F.floor(F.col("__p") / 2).cast("int").alias("__p2")).agg(
-            F.max(F.when(F.col("__p") % 2 == 0, F.col("__a"))).alias("__x0"),
-            F.max(F.when(F.col("__p") % 2 == 1, F.col("__a"))).alias("__x1"))
-        detail = pairs.select(*keys, F.lit(f"cD{level}").alias("band"), F.col("__p2").alias("__p"),
-                              ((F.col("__x0") - F.col("__x1")) / root2).alias("coef"))
-        bands.append(detail)
-        cur = pairs.select(*keys, F.col("__p2").alias("__p"), ((F.col("__x0") + F.col("__x1")) / root2).alias("__a"))
-    out = cur.select(*keys, F.lit(f"cA{levels}").alias("band"), "__p", F.col("__a").alias("coef"))
-    for b in reversed(bands):
-        out = out.unionByName(b)
-    return out.select(*keys, "band", F.col("__p").cast("int").alias("k"), "coef")
+        p = padded(F.col(cur))
+        pairs = half_range(F.col(cur))
+        approx = F.when(F.size(F.col(cur)) > 0, F.transform(pairs, lambda k: (F.get(p, 2 * k) + F.get(p, 2 * k + 1)) / root2)) \
+            .otherwise(F.array().cast("array<double>"))
+        detail = F.when(F.size(F.col(cur)) > 0, F.transform(pairs, lambda k: (F.get(p, 2 * k) - F.get(p, 2 * k + 1)) / root2)) \
+            .otherwise(F.array().cast("array<double>"))
+        arrays = arrays.withColumns({f"__a{level}": approx, f"__d{level}": detail})
+        bands.append((f"cD{level}", f"__d{level}"))
+        cur = f"__a{level}"
+    bands.append((f"cA{levels}", cur))
+    stacked = F.array(*[F.struct(F.lit(name).alias("band"), F.col(col).alias("coefs")) for name, col in reversed(bands)])
+    out = arrays.select(*keys, F.explode(stacked).alias("__b")) \
+        .select(*keys, F.col("__b.band").alias("band"), F.posexplode("__b.coefs").alias("k", "coef"))
+    return out.withColumn("k", F.col("k").cast("int"))
