@@ -226,3 +226,28 @@ def test_dbscan_brute_force(spark):
     for label in set(got.loc[core, "label"]):
         members = got.index[(got["label"] == label) & got["core"]]
         assert label == members.min()
+
+
+def test_relational_helpers(spark):
+    from tidewell.operators.relational import concat, group_delta, label_encode, share_reached_at, sort_rows
+    sizes = spark.createDataFrame([("S",), ("M",), ("L",), ("S",), (None,)], "size string")
+    codes = [r.code for r in label_encode(sizes, "size").orderBy(F.col("size").asc_nulls_last()).collect()]
+    assert codes == [0, 1, 2, 2, None]
+    a = spark.createDataFrame([("x", 1.0), ("x", 2.0), ("y", 5.0)], "g string, v double")
+    b = spark.createDataFrame([("x", 1.0)], "g string, v double")
+    d = {r.g: (r.before, r.after, r.loss) for r in group_delta(a, b, "g", "v").collect()}
+    assert d == {"x": (3.0, 1.0, 2.0), "y": (5.0, 0.0, 5.0)}
+    assert concat([a, b]).count() == 4
+    assert [r.v for r in sort_rows(a, ["v"], False).collect()] == [5.0, 2.0, 1.0]
+    days = spark.createDataFrame([("2026-01-01", 1.0), ("2026-01-02", 1.0), ("2026-01-03", 2.0)], "d string, v double")
+    r = share_reached_at(days.withColumn("d", F.to_date("d")), "d", "v", 0.5).first()
+    assert str(r.reached_on) == "2026-01-02" and r.half == 2.0
+
+
+def test_sample_values_support(spark):
+    from tidewell.sources.generators import sample_values
+    ids = spark.range(20000).withColumnRenamed("id", "i")
+    e = sample_values(ids, "i", "exponential", 7, mean=500.0).agg(F.min("value"), F.avg("value")).first()
+    assert e[0] >= 0 and abs(e[1] - 500) < 25
+    n = sample_values(ids, "i", "normal", 7).agg(F.avg("value"), F.stddev("value")).first()
+    assert abs(n[0] - 500) < 5 and abs(n[1] - 100) < 3

@@ -19,6 +19,8 @@ from tidewell.functions.draws import exponential_draw, normal_draw, uniform_draw
 from tidewell.functions.numeric import clean_double, energy_demand as demand_expr
 from tidewell.operators.cleaning import add_row_id, dedup_latest, downcast, sample_rows
 from tidewell.operators.ranking import exact_quantiles
+from tidewell.operators.relational import filter_above_median, per_capita
+from tidewell.sources.generators import sample_values
 from tidewell.operators import series_models as sm
 from tidewell.operators import timeseries as ts
 from tidewell.plans.outputs import RunOutputs
@@ -104,9 +106,7 @@ SELECT reading_id, power_kw, temperature_c, power_kw * (1 + 0.05 * abs(temperatu
 def readings_above_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose power and temperature both exceed their exact medians."""
     r = _readings(spark, data_dir, ["reading_id", "power_kw", "temperature_c"])
-    med_p = exact_quantiles(r, "power_kw", {"m": 0.5}).select("m").scalar()
-    med_t = exact_quantiles(r, "temperature_c", {"m": 0.5}).select("m").scalar()
-    return r.where((F.col("power_kw") > med_p) & (F.col("temperature_c") > med_t))
+    return filter_above_median(r, ["power_kw", "temperature_c"])
 
 
 READINGS_ABOVE_MEDIAN_SQL = _R_CTE + """
@@ -159,15 +159,8 @@ def sample_distribution(spark: SparkSession, data_dir: str, dist: str = "normal"
                         mean: float | None = None, std: float | None = None) -> DataFrame:
     """One reproducible draw per distinct reading_id from a named distribution."""
     ids = _raw(spark, data_dir).select(F.col("reading_id").alias("i")).distinct()
-    if dist == "normal":
-        value = normal_draw("i", seed, 500.0 if mean is None else mean, 100.0 if std is None else std)
-    elif dist == "exponential":
-        value = exponential_draw("i", seed, 500.0 if mean is None else mean)
-    elif dist == "uniform":
-        value = uniform_draw("i", seed, "uniform")
-    else:
-        raise ValueError(f"unknown distribution {dist!r}")
-    return ids.select("i", value.alias("value"))
+    params = {k: v for k, v in (("mean", mean), ("std", std)) if v is not None}
+    return sample_values(ids, "i", dist, seed, **params)
 
 
 # --------------------------------------------------------------------------
@@ -257,12 +250,7 @@ WHERE t.rank <= 10
 def district_kw_per_consumer(spark: SparkSession, data_dir: str,
                              exclude: tuple[str, ...] = ("Harbour",)) -> DataFrame:
     """Contracted power per consumer for each district, excluding named ones."""
-    c = read_table(spark, data_dir, "consumers")
-    c = c.where(F.col("district").isNotNull() & ~F.col("district").isin(list(exclude)))
-    out = c.groupBy("district").agg(F.count(F.lit(1)).alias("population"),
-                                    F.sum("contracted_kw").alias("amount"))
-    return out.where(F.col("population") > 0) \
-        .withColumn("per_consumer", F.col("amount") / F.col("population"))
+    return per_capita(read_table(spark, data_dir, "consumers"), "district", "contracted_kw", exclude)
 
 
 DISTRICT_KW_PER_CONSUMER_SQL = """

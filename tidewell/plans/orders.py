@@ -28,6 +28,9 @@ from tidewell.operators.cleaning import (
 )
 from tidewell.operators.ranking import exact_quantiles, rank_within, running_sum, _null_safe_join
 from tidewell.operators.regression import gram, solve_ols
+from tidewell.operators.relational import (
+    best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at,
+)
 from tidewell.plans.outputs import RunOutputs
 from tidewell.plans.sqltext import duck_date, duck_norm
 from tidewell.session import cut_lineage, read_table
@@ -278,10 +281,7 @@ FROM (SELECT row_no, {duck_date('order_date')} AS d FROM shop_orders) WHERE d IS
 def label_encode_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alphabetical (byte order) 0-based code of each normalised product."""
     orders = _orders(spark, data_dir).select("row_no", normalize_label("product").alias("product"))
-    levels = orders.where(F.col("product").isNotNull()).select("product").distinct()
-    coded = rank_within(levels, [], ["product"], rank_col="code", size_col="__levels") \
-        .select("product", F.col("code").cast("int").alias("code"))
-    return orders.join(coded, "product", "left").select("row_no", "product", "code")
+    return label_encode(orders, "product", "code").select("row_no", "product", "code")
 
 
 LABEL_ENCODE_PRODUCT_SQL = f"""
@@ -350,9 +350,8 @@ def best_month_for_cities(spark: SparkSession, data_dir: str,
     orders = _orders(spark, data_dir).withColumn("city", normalize_label("city")) \
         .withColumn("day", parse_date_text("order_date"))
     chosen = orders.where(F.col("city").isin(list(cities)) & F.col("day").isNotNull())
-    monthly = chosen.groupBy(F.trunc("day", "month").alias("month_start")) \
-        .agg(F.avg("total").alias("mean_total")).where(F.col("mean_total").isNotNull())
-    return monthly.orderBy(F.col("mean_total").desc(), F.col("month_start").asc()).limit(1)
+    return best_period(chosen, "day", "total", "month").select(
+        F.col("period_start").alias("month_start"), F.col("mean_value").alias("mean_total"))
 
 
 BEST_MONTH_FOR_CITIES_SQL = f"""
@@ -558,13 +557,7 @@ SELECT rank, product, revenue, 100.0 * revenue / (SELECT sum(revenue) FROM p) AS
 
 def seasonal_spread_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, best minus worst calendar-month revenue; flag the most seasonal."""
-    clean = _clean(spark, data_dir).where(F.col("city").isNotNull())
-    monthly = clean.groupBy("city", F.month("order_date").alias("m")).agg(F.sum("total").alias("s"))
-    spread = monthly.groupBy("city").agg((F.max("s") - F.min("s")).alias("spread"))
-    top = spread.orderBy(F.col("spread").desc_nulls_last(), F.col("city").asc()).limit(1) \
-        .select("city", F.lit(True).alias("most_seasonal"))
-    return spread.join(top, "city", "left").withColumn(
-        "most_seasonal", F.coalesce("most_seasonal", F.lit(False)))
+    return seasonal_spread(_clean(spark, data_dir), "city", "order_date", "total")
 
 
 SEASONAL_SPREAD_BY_CITY_SQL = _CLEAN_CTE + """
@@ -603,20 +596,9 @@ FROM clean
 """
 
 
-def _daily_revenue(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("order_date").agg(F.sum("total").alias("revenue"))
-
-
 def half_revenue_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """First date by which cleaned orders reach half of all revenue."""
-    daily = _daily_revenue(_clean(spark, data_dir))
-    half = daily.agg((F.lit(0.5) * F.sum("revenue")).alias("h")).select("h").scalar()
-    # One row per calendar date: the running total over dates is a small window.
-    w = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = daily.withColumn("run", F.sum(F.coalesce("revenue", F.lit(0.0))).over(w))
-    return run.where(half.isNotNull() & (F.col("run") >= half)) \
-        .agg(F.min("order_date").alias("reached_on")).where(F.col("reached_on").isNotNull()) \
-        .select("reached_on", half.alias("half"))
+    return share_reached_at(_clean(spark, data_dir), "order_date", "total", 0.5)
 
 
 HALF_REVENUE_DATE_SQL = _CLEAN_CTE + """
@@ -630,11 +612,8 @@ WHERE run >= (SELECT half FROM h) HAVING min(order_date) IS NOT NULL
 
 def rolling_daily_revenue(spark: SparkSession, data_dir: str, window: int = 7) -> DataFrame:
     """Trailing mean of daily revenue over the last ``window`` observed dates."""
-    daily = _daily_revenue(_clean(spark, data_dir)) \
-        .withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
-    # One row per observed date (bounded by the calendar), so a global frame is cheap.
-    w = Window.orderBy("order_date").rowsBetween(-(window - 1), Window.currentRow)
-    return daily.withColumn("rolling_7", F.avg("revenue").over(w))
+    return rolling_mean(_clean(spark, data_dir), "order_date", "total", window) \
+        .withColumnRenamed(f"rolling_{window}", "rolling_7")
 
 
 ROLLING_DAILY_REVENUE_SQL = _CLEAN_CTE + """

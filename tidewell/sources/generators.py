@@ -135,3 +135,17 @@ def generate_profiles(spark: SparkSession, ids: DataFrame, kind: str, words: Map
             _pick(words["type"], u("type")).alias("type"),
             (F.floor(u("consumption") * 99001) + 1000).cast("long").alias("consumption"))
     raise ValueError(f"unknown profile kind {kind!r}")
+
+
+def sample_values(ids: DataFrame, id_col: str, dist: str = "normal", seed: int = 42, **params: float) -> DataFrame:
+    """One reproducible draw per id: 'normal' (mean, std), 'exponential' (mean) or 'uniform'."""
+    from tidewell.functions.draws import exponential_draw
+    if dist == "normal":
+        value = normal_draw(id_col, seed, params.get("mean", 500.0), params.get("std", 100.0))
+    elif dist == "exponential":
+        value = exponential_draw(id_col, seed, params.get("mean", 500.0))
+    elif dist == "uniform":
+        value = uniform_draw(id_col, seed, "uniform")
+    else:
+        raise ValueError(f"unknown distribution {dist!r}")
+    return ids.select(id_col, value.alias("value"))
