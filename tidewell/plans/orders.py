@@ -15,6 +15,8 @@ before deduplication, so repeated records weigh in the fill values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewell.functions.dates import parse_date_text
@@ -434,14 +436,22 @@ def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The returned DataFrame reads the written table back.
     """
     out = RunOutputs(spark, "clean_orders", out_dir)
-    frames = clean_orders_frames(_orders(spark, data_dir), _catalog(spark, data_dir), cut_lineage)
-    out.table("quarantine", frames["quarantine"])
-    out.table("missing_before", frames["missing_before"])
-    out.metrics_from(frames["reconciled"].agg(
-        F.count_if("mismatch").alias("total_mismatches"),
-        F.avg(F.when(F.col("mismatch"), F.col("gap"))).alias("mean_mismatch_gap"),
-        F.count_if("__outlier").alias("price_outliers_removed")))
-    out.table("clean_orders", frames["clean"])
+    orders_df = _orders(spark, data_dir)
+    # The side outputs only depend on the raw rows: write them as concurrent
+    # jobs while the cleaning stages run.
+    dated = orders_df.withColumn("__day", parse_date_text("order_date"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        side = [pool.submit(out.table, "quarantine", dated.where(F.col("__day").isNull()).drop("__day")),
+                pool.submit(out.table, "missing_before",
+                            missing_report(dated.where(F.col("__day").isNotNull()).drop("__day")))]
+        frames = clean_orders_frames(orders_df, _catalog(spark, data_dir), cut_lineage)
+        out.metrics_from(frames["reconciled"].agg(
+            F.count_if("mismatch").alias("total_mismatches"),
+            F.avg(F.when(F.col("mismatch"), F.col("gap"))).alias("mean_mismatch_gap"),
+            F.count_if("__outlier").alias("price_outliers_removed")))
+        out.table("clean_orders", frames["clean"])
+        for f in side:
+            f.result()
     out.flush()
     return out.read("clean_orders")
 
