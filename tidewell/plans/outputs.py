@@ -29,8 +29,8 @@ class RunOutputs:
         return f"{self.dir}/{name}"
 
     def table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the Parquet table ``name`` (replacing it)."""
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the Parquet table ``name``; an existing one is an error."""
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name)
@@ -55,4 +55,4 @@ class RunOutputs:
     def flush(self) -> None:
         text = json.dumps(self.metrics, default=str, sort_keys=True)
         self.spark.createDataFrame([(self.job, text)], "job string, metrics string") \
-            .coalesce(1).write.mode("overwrite").json(self.path("_report"))
+            .coalesce(1).write.mode("errorifexists").json(self.path("_report"))
