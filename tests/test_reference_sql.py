@@ -73,3 +73,45 @@ def test_grid_components_against_union_find(spark, sf001):
     want = {n: (len(neighbours.get(n, ())), min(members[find(n)])) for n in parent}
     got = {r.node: (r.degree, r.component) for r in grid.grid_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_dbscan_risk_against_brute_force(spark, sf001):
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from tidewell.plans import risk
+    pdf = pq.read_table(os.path.join(sf001, "risk_factors.parquet"), columns=["obs_id", "debt_ratio", "volatility"]) \
+        .to_pandas().dropna()
+    ids = pdf["obs_id"].to_numpy()
+    pts = pdf[["debt_ratio", "volatility"]].to_numpy()
+    d2 = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
+    near = d2 <= 0.01 ** 2
+    core = near.sum(1) >= 5
+    # Cluster cores by connected components of the core-core neighbour graph.
+    label = {}
+    for start in np.flatnonzero(core):
+        if ids[start] in label:
+            continue
+        stack, members = [start], []
+        seen = {start}
+        while stack:
+            i = stack.pop()
+            members.append(i)
+            for j in np.flatnonzero(near[i] & core):
+                if j not in seen:
+                    seen.add(j)
+                    stack.append(j)
+        lab = min(ids[m] for m in members)
+        for m in members:
+            label[ids[m]] = lab
+    want = {}
+    for i in range(len(ids)):
+        if core[i]:
+            want[ids[i]] = (label[ids[i]], True)
+        else:
+            labs = [label[ids[j]] for j in np.flatnonzero(near[i] & core)]
+            want[ids[i]] = (min(labs) if labs else -1, False)
+    got = {r.obs_id: (r.label, r.core) for r in risk.dbscan_risk(spark, sf001).collect()}
+    assert got == want

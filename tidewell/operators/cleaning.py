@@ -173,6 +173,15 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[Column, Column]
     return fences.select("lo").scalar(), fences.select("hi").scalar()
 
 
+def iqr_fence_values(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, float | None]:
+    """The two IQR fences as numbers (one small aggregate collected)."""
+    q = exact_quantiles(df, col, {"q1": 0.25, "q3": 0.75}).first()
+    if q is None or q["q1"] is None:
+        return None, None
+    iqr = q["q3"] - q["q1"]
+    return q["q1"] - k * iqr, q["q3"] + k * iqr
+
+
 def iqr_outliers(df: DataFrame, col: str, k: float = 1.5, mode: str = "flag") -> DataFrame:
     """Mark values strictly outside the IQR fences.
 

@@ -183,7 +183,7 @@ def district_efficiency(spark: SparkSession, data_dir: str, factor: float = 0.9)
     joined = per.join(consumers, "consumer_id")
     return joined.groupBy("district").agg(
         F.sum("power_rows").alias("readings"),
-        (F.lit(factor) * F.sum("power_sum") / F.sum("power_rows")).alias("efficiency")) \
+        (F.lit(factor) * F.try_divide(F.sum("power_sum"), F.sum("power_rows"))).alias("efficiency")) \
         .where(F.col("readings") > 0)
 
 
@@ -270,7 +270,7 @@ def consumer_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.month("signup_date").alias("signup_month"),
         F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
         F.coalesce("meters", F.lit(0)).cast("long").alias("meters"),
-        "power_sum", (F.col("power_sum") / F.col("power_rows")).alias("power_mean"), "power_max")
+        "power_sum", F.try_divide(F.col("power_sum"), F.col("power_rows")).alias("power_mean"), "power_max")
 
 
 CONSUMER_FEATURES_SQL = _R_CTE + """

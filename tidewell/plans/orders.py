@@ -26,7 +26,7 @@ from tidewell.operators.aggregates import (
     pivot_sum, quality_index, summarize, top_k_share,
 )
 from tidewell.operators.cleaning import (
-    dedup_first, impute_by_group, iqr_fences, iqr_outliers, normalize_labels, zscore,
+    dedup_first, impute_by_group, iqr_fence_values, iqr_fences, iqr_outliers, normalize_labels, zscore,
 )
 from tidewell.operators.ranking import exact_quantiles, rank_within, running_sum, _null_safe_join
 from tidewell.operators.regression import gram, solve_ols
@@ -396,23 +396,25 @@ def clean_orders_frames(orders: DataFrame, catalog: DataFrame,
                         materialize=None) -> dict[str, DataFrame]:
     """The cleaning plan: ``clean`` plus its side outputs.
 
-    ``materialize`` (e.g. a reliable checkpoint) is applied at the two
-    stage boundaries whose output is read several times -- once the rows
-    are deduplicated and repaired, and once price outliers are gone -- so
-    the medians and fences upstream are computed once, not per consumer.
+    ``materialize`` (e.g. a reliable checkpoint) is applied once the rows
+    are deduplicated and repaired -- the stage that the fences, the
+    outlier filter, the rating medians and the reports all read -- so the
+    imputation medians upstream are computed once, not per consumer.
     """
     keep = materialize or (lambda df: df)
     dated = orders.withColumn("__day", parse_date_text("order_date"))
     quarantine = dated.where(F.col("__day").isNull()).drop("__day")
     kept = dated.where(F.col("__day").isNotNull())
     missing_before = missing_report(kept.drop("__day"))
-    imputed = impute_by_group(kept, ["quantity", "discount"], ["product"])
+    # The free-text note is not part of the cleaned table: drop it before
+    # the shuffles so long notes are never moved.
+    imputed = impute_by_group(kept.drop("note"), ["quantity", "discount"], ["product"])
     normed = normalize_labels(imputed, ["city", "product"])
     deduped = dedup_first(normed, ["order_id"], ["row_no"])
-    recon = keep(reconcile(deduped).drop("note"))
-    lo, hi = iqr_fences(recon, "price", 1.5)
-    outlier = F.coalesce((F.col("price") < lo) | (F.col("price") > hi), F.lit(False))
-    marked = keep(recon.withColumn("__outlier", outlier))
+    recon = keep(reconcile(deduped))
+    lo, hi = iqr_fence_values(recon, "price", 1.5)
+    outlier = F.coalesce((F.col("price") < F.lit(lo)) | (F.col("price") > F.lit(hi)), F.lit(False))
+    marked = recon.withColumn("__outlier", outlier)
     kept_prices = marked.where(~F.col("__outlier"))
     rated = repair_rating(kept_prices)
     clean = enrich(rated, catalog).select(
