@@ -57,6 +57,8 @@ def _small_star(e: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): component = smallest node id of its component."""
     e = cut_lineage(edges.select("a", "b"))
+    if e.limit(1).count() == 0:
+        return nodes.withColumn("component", F.col("node"))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
         changed = nxt.exceptAll(e).unionAll(e.exceptAll(nxt)).limit(1).count()
