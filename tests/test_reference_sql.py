@@ -34,6 +34,7 @@ CASES = [
     ("standardize", risk.standardize_job, risk.STANDARDIZE_SQL),
     ("naive_bayes_reviews", reviews.naive_bayes_reviews, reviews.NAIVE_BAYES_REVIEWS_SQL),
     ("haar_wavelet", energy.haar_wavelet, energy.HAAR_WAVELET_SQL),
+    ("lexicon_sentiment", reviews.lexicon_sentiment, reviews.LEXICON_SENTIMENT_SQL),
     ("upsert_meter_corrections", upserts.upsert_meter_corrections, upserts.UPSERT_METER_CORRECTIONS_SQL),
 ]
 
@@ -115,3 +116,49 @@ def test_dbscan_risk_against_brute_force(spark, sf001):
             want[ids[i]] = (min(labs) if labs else -1, False)
     got = {r.obs_id: (r.label, r.core) for r in risk.dbscan_risk(spark, sf001).collect()}
     assert got == want
+
+
+def _risk_frame(sf001):
+    import os
+    import pyarrow.parquet as pq
+    return pq.read_table(os.path.join(sf001, "risk_factors.parquet")).to_pandas()
+
+
+def test_cross_validate_risk_against_numpy(spark, sf001):
+    import numpy as np
+    from tidewell.plans import risk
+    pdf = _risk_frame(sf001).dropna(subset=["volatility", "debt_ratio", "inflation"]).sort_values("obs_id")
+    x = np.column_stack([np.ones(len(pdf)), pdf[["volatility", "debt_ratio", "inflation"]].to_numpy()])
+    y = pdf["risk_score"].to_numpy()
+    n = len(y)
+    sizes = [n // 5 + (1 if k < n % 5 else 0) for k in range(5)]
+    bounds = np.cumsum([0] + sizes)
+    want = {}
+    for k in range(5):
+        test = np.zeros(n, bool)
+        test[bounds[k]:bounds[k + 1]] = True
+        w = np.linalg.pinv(x[~test]) @ y[~test]
+        want[k] = (sizes[k], -np.mean((y[test] - x[test] @ w) ** 2))
+    got = {r.fold: (r.rows, r.neg_mse) for r in risk.cross_validate_risk(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][0] == want[k][0] and np.isclose(got[k][1], want[k][1], rtol=1e-6)
+
+
+def test_pca_and_split_on_risk(spark, sf001):
+    import math
+    import numpy as np
+    from tidewell.plans import risk
+    pdf = _risk_frame(sf001).dropna(subset=risk.FEATURES).sort_values("obs_id")
+    x = pdf[risk.FEATURES].to_numpy()
+    xc = x - x.mean(axis=0)
+    vals, vecs = np.linalg.eigh(np.cov(xc.T, bias=True))
+    v = vecs[:, np.argsort(vals)[::-1][:2]]
+    for j in range(2):
+        if v[np.argmax(np.abs(v[:, j])), j] < 0:
+            v[:, j] *= -1
+    got = risk.pca_risk(spark, sf001).toPandas().sort_values("obs_id")[["pc1", "pc2"]].to_numpy()
+    assert np.allclose(got, xc @ v, atol=1e-6)
+    split = risk.train_test_split(spark, sf001)
+    assert split.where("split = 'test'").count() == math.ceil(0.2 * len(pdf))
+    assert split.count() == len(pdf)
