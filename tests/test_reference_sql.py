@@ -162,3 +162,25 @@ def test_pca_and_split_on_risk(spark, sf001):
     split = risk.train_test_split(spark, sf001)
     assert split.where("split = 'test'").count() == math.ceil(0.2 * len(pdf))
     assert split.count() == len(pdf)
+
+
+def test_markov_transitions_against_python(spark, sf001):
+    import os
+    import re
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from tidewell.plans import reviews
+    texts = pq.read_table(os.path.join(sf001, "customer_reviews.parquet"), columns=["text"]).to_pandas()["text"]
+    counts = Counter()
+    for text in texts:
+        for sentence in re.split(r"(?<=[.!?])(?=\s|$)", text):
+            words = sentence.split()
+            if not words:
+                continue
+            padded = ["__BEGIN__", "__BEGIN__", *words, "__END__"]
+            for i in range(len(padded) - 2):
+                counts[tuple(padded[i:i + 3])] += 1
+    got = {(r.state1, r.state2, r.next): r["count"] for r in reviews.markov_transitions(spark, sf001).collect()}
+    assert got == dict(counts)
