@@ -251,3 +251,14 @@ def test_sample_values_support(spark):
     assert e[0] >= 0 and abs(e[1] - 500) < 25
     n = sample_values(ids, "i", "normal", 7).agg(F.avg("value"), F.stddev("value")).first()
     assert abs(n[0] - 500) < 5 and abs(n[1] - 100) < 3
+
+
+def test_downcast_fails_instead_of_wrapping(spark):
+    import pytest
+    from tidewell.operators.cleaning import downcast
+    ok = spark.createDataFrame([(1, 1.5), (None, None)], "a long, b double")
+    rows = downcast(ok, {"a": "int", "b": "float"}).collect()
+    assert rows[0].a == 1 and rows[1].a is None
+    bad = spark.createDataFrame([(2 ** 40,)], "a long")
+    with pytest.raises(Exception):
+        downcast(bad, {"a": "int"}).collect()

@@ -154,23 +154,29 @@ def add_row_id(df: DataFrame, order_by: Sequence[str], name: str = "position") -
     return rank_within(df, [], order_by, rank_col=name, size_col="__size").drop("__size")
 
 
+_INT_RANGES = {"byte": (-2 ** 7, 2 ** 7 - 1), "tinyint": (-2 ** 7, 2 ** 7 - 1),
+               "short": (-2 ** 15, 2 ** 15 - 1), "smallint": (-2 ** 15, 2 ** 15 - 1),
+               "int": (-2 ** 31, 2 ** 31 - 1), "integer": (-2 ** 31, 2 ** 31 - 1)}
+
+
 def downcast(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns to narrower types.
 
-    Under ANSI mode an integer that does not fit raises instead of
-    wrapping; floating-point narrowing rounds to nearest.
+    Integer narrowing checks the target range explicitly and fails the job
+    on a value that does not fit, whatever the session's ANSI setting, so a
+    value never wraps; floating-point narrowing rounds to nearest.
     """
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[Column, Column]:
-    """Scalar-subquery columns for the lower and upper IQR fences of ``col``."""
-    q = exact_quantiles(df, col, {"q1": 0.25, "q3": 0.75})
-    fences = q.select(
-        (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lo"),
-        (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("hi"),
-    )
-    return fences.select("lo").scalar(), fences.select("hi").scalar()
+    out = {}
+    for c, t in types.items():
+        rng = _INT_RANGES.get(t.lower())
+        if rng is None:
+            out[c] = F.col(c).cast(t)
+        else:
+            lo, hi = rng
+            fits = F.col(c).isNull() | F.col(c).between(lo, hi)
+            out[c] = F.when(fits, F.col(c).cast(t)).otherwise(
+                F.raise_error(F.concat(F.lit(f"{c} does not fit {t}: "), F.col(c).cast("string"))).cast(t))
+    return df.withColumns(out)
 
 
 def iqr_fence_values(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, float | None]:
