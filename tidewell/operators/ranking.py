@@ -26,7 +26,7 @@ from tidewell.session import cut_lineage
 _LOCAL_BITS = 33
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL, keeping the left columns."""
     renamed = right
@@ -86,7 +86,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     if not by:
         # One row per partition: a size bound known before running.
         blocks = F.broadcast(blocks)
-    ranked = _null_safe_join(tagged, blocks, ["__pid", *by])
+    ranked = null_safe_join(tagged, blocks, ["__pid", *by])
     return (
         ranked.withColumn(rank_col, F.col("__base") + F.col("__loc"))
         .drop("__mid", "__pid", "__loc", "__base")

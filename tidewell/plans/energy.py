@@ -15,10 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewell.functions.draws import exponential_draw, normal_draw, uniform_draw
 from tidewell.functions.numeric import clean_double, energy_demand as demand_expr
-from tidewell.operators.cleaning import add_row_id, dedup_latest, downcast, sample_rows
-from tidewell.operators.ranking import exact_quantiles
+from tidewell.operators.cleaning import add_row_id, downcast, sample_rows
 from tidewell.operators.relational import filter_above_median, per_capita
 from tidewell.sources.generators import sample_values
 from tidewell.operators import series_models as sm

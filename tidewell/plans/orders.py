@@ -26,9 +26,9 @@ from tidewell.operators.aggregates import (
     pivot_sum, quality_index, summarize, top_k_share,
 )
 from tidewell.operators.cleaning import (
-    dedup_first, impute_by_group, iqr_fence_values, iqr_fences, iqr_outliers, normalize_labels, zscore,
+    dedup_first, impute_by_group, iqr_fence_values, iqr_outliers, normalize_labels, zscore,
 )
-from tidewell.operators.ranking import exact_quantiles, rank_within, running_sum, _null_safe_join
+from tidewell.operators.ranking import null_safe_join, exact_quantiles, running_sum
 from tidewell.operators.regression import gram, solve_ols
 from tidewell.operators.relational import (
     best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at,
@@ -336,7 +336,7 @@ def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir).select(normalize_label("product").alias("product"), "price")
     q = exact_quantiles(orders, "price", {"q25": 0.25, "median": 0.5, "q75": 0.75}, ["product"]).drop("n")
     groups = orders.select("product").distinct()
-    return _null_safe_join(groups, q, ["product"], "left").select("product", "q25", "median", "q75")
+    return null_safe_join(groups, q, ["product"], "left").select("product", "q25", "median", "q75")
 
 
 PRICE_QUANTILES_SQL = f"""

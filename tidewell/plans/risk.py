@@ -32,7 +32,6 @@ from tidewell.operators.models import (
     recursive_elimination, stratified_folds,
 )
 from tidewell.operators.ranking import rank_within
-from tidewell.operators.regression import gram, solve_ols
 from tidewell.plans.outputs import RunOutputs
 from tidewell.session import read_table
 
