@@ -244,6 +244,26 @@ def test_relational_helpers(spark):
     assert str(r.reached_on) == "2026-01-02" and r.half == 2.0
 
 
+def test_broadcast_only_below_the_row_bound(spark):
+    from tidewell.operators.relational import broadcast_if_small
+    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
+    dim = spark.range(10).withColumnRenamed("id", "k")
+
+    def plan(joined):
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    with_hint = facts.join(broadcast_if_small(dim, max_rows=10), "k")
+    assert "BroadcastHashJoin" in plan(with_hint)
+    assert with_hint.count() == 1000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        without_hint = facts.join(broadcast_if_small(dim, max_rows=9), "k")
+        assert "BroadcastHashJoin" not in plan(without_hint)
+        assert without_hint.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_sample_values_support(spark):
     from tidewell.sources.generators import sample_values
     ids = spark.range(20000).withColumnRenamed("id", "i")

@@ -31,6 +31,17 @@ def first_n(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) -> Data
     return df.orderBy(*order_by).limit(n)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for a broadcast join only when it holds at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large input
+    costs little.  A larger input is returned unmarked: the join then
+    shuffles both sides on the key, or adaptive execution picks a broadcast
+    from the sizes it measures at run time.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def concat(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames by column name, duplicates kept."""
     out = frames[0]

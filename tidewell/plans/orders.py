@@ -31,7 +31,7 @@ from tidewell.operators.cleaning import (
 from tidewell.operators.ranking import null_safe_join, exact_quantiles, running_sum
 from tidewell.operators.regression import gram, solve_ols
 from tidewell.operators.relational import (
-    best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at,
+    best_period, broadcast_if_small, label_encode, rolling_mean, seasonal_spread, share_reached_at,
 )
 from tidewell.plans.outputs import RunOutputs
 from tidewell.plans.sqltext import duck_date, duck_norm
@@ -48,8 +48,8 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The catalogue is a fixed, small reference table: broadcasting it is safe.
-    return F.broadcast(read_table(spark, data_dir, "product_catalog"))
+    # The catalogue is a reference table; it is broadcast only while its size is checked small.
+    return broadcast_if_small(read_table(spark, data_dir, "product_catalog"))
 
 
 def _line_total() -> F.Column:
@@ -364,11 +364,17 @@ GROUP BY 1 HAVING avg(total) IS NOT NULL ORDER BY mean_total DESC, month_start L
 """
 
 
+# A wide table with more product columns than this is not a useful report.
+MAX_PIVOT_COLUMNS = 10_000
+
+
 def city_product_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per city (rows) and catalogue product (columns)."""
     catalog = _catalog(spark, data_dir)
-    # The catalogue is a small fixed table; its names become the columns.
-    names = [r["product"] for r in catalog.select("product").collect()]
+    # Catalogue names become the columns, so their number is checked before collecting them.
+    names = [r["product"] for r in catalog.select("product").limit(MAX_PIVOT_COLUMNS + 1).collect()]
+    if len(names) > MAX_PIVOT_COLUMNS:
+        raise ValueError(f"the catalogue has more than {MAX_PIVOT_COLUMNS} products to pivot into columns")
     orders = _orders(spark, data_dir).select(
         normalize_label("city").alias("city"), normalize_label("product").alias("product"), "total") \
         .where(F.col("city").isNotNull())
