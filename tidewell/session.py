@@ -20,7 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the settings these jobs are written for.
 
     Adaptive execution re-plans joins and coalesces small shuffles at
-    run time; timestamps carry no zone, so the session zone is pinned to
+    run time; streaming state is kept in RocksDB; timestamps carry no zone, so the session zone is pinned to
     UTC to keep date arithmetic identical everywhere.
     """
     builder = (
@@ -32,6 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (de-duplication ids, open windows) on executor disk, not heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         # Delete checkpoint files of this application once they are unused.

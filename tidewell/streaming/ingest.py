@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewell.functions.numeric import clean_double
 from tidewell.plans.outputs import RunOutputs
-from tidewell.sources.files import path_exists
 
 LATE_LIMIT_HOURS = 6
 
@@ -22,14 +21,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _stored_before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by earlier batches (never the replayed batch itself)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(path)
-    return stored.where(F.col("batch") < batch_id).drop("batch")
-
-
 def _file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A Parquet file stream over a folder, or over one file of a folder."""
     if source.endswith(".parquet") and "/" in source:
@@ -47,17 +38,22 @@ def _run(query_builder, checkpoint: str, max_files: int = 1) -> None:
 def ingest_readings(spark: SparkSession, source: str, table: str, checkpoint: str, schema) -> None:
     """Stream readings from ``source`` into ``table`` once per reading_id.
 
-    A re-sent message is dropped when its id was stored by an earlier batch
-    (anti-join against the table) or repeats within the batch.
+    Spark's streaming de-duplication keeps every id seen so far in the
+    query's state store: the ids are hash-partitioned over the shuffle
+    partitions (fixed at the first start) and saved with the checkpoint, so
+    each micro-batch only looks up its own ids instead of scanning the
+    stored table.  No watermark bounds the state, because nothing bounds how
+    late a re-sent message may arrive; with the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) the ids live on
+    executor disk rather than in memory.
     """
-    stream = _file_stream(spark, source, schema)
+    fresh = _file_stream(spark, source, schema).dropDuplicates(["reading_id"]) \
+        .withColumn("power_kw", clean_double("power_kw"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["reading_id"]).withColumn("power_kw", clean_double("power_kw"))
-        seen = _stored_before(batch.sparkSession, table, batch_id, fresh.schema).select("reading_id")
-        _write_batch(fresh.join(seen, "reading_id", "left_anti"), table, batch_id)
+        _write_batch(batch, table, batch_id)
 
-    _run(stream.writeStream.foreachBatch(sink), checkpoint)
+    _run(fresh.writeStream.foreachBatch(sink), checkpoint)
 
 
 def ingest_readings_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
