@@ -25,6 +25,7 @@ CASES = [
      energy.SEASONAL_DECOMPOSE_BY_CATEGORY_SQL),
     ("cusum_change_point", energy.cusum_change_point, energy.CUSUM_CHANGE_POINT_SQL),
     ("interpolate_daily_gaps", energy.interpolate_daily_gaps, energy.INTERPOLATE_DAILY_GAPS_SQL),
+    ("meter_gap_report", energy.meter_gap_report, energy.METER_GAP_REPORT_SQL),
     ("cross_correlation", energy.cross_correlation, energy.CROSS_CORRELATION_SQL),
     ("energy_daily_report", energy.energy_daily_report, energy.ENERGY_DAILY_REPORT_SQL),
     ("box_stats", sensor.box_stats, sensor.BOX_STATS_SQL),

@@ -610,6 +610,46 @@ FROM k
 """
 
 
+def meter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter, the gaps that daily interpolation has to fill.
+
+    A gap is a run of consecutive days, strictly between two days with a
+    known (non-NULL, non-NaN) power value, on which the meter has no known
+    value.  Returns the first and last known day, the number of known days,
+    the number of gaps, the missing days in them and the longest gap (0 when
+    there is none).  Meters without any known value have no row.
+
+    Re-sent copies are identical, so known (meter, day) pairs need no
+    de-duplication by id; the distinct runs map-side first, which reduces
+    even the hottest meter to one row per day before the shuffle, and the
+    lag window then sees at most one row per calendar day and meter.
+    """
+    known = _raw(spark, data_dir) \
+        .where(F.col("power_kw").isNotNull() & F.col("reading_ts").isNotNull()
+               & clean_double("power_kw").isNotNull()) \
+        .select("meter_id", F.to_date("reading_ts").alias("day")).distinct()
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("meter_id").orderBy("day"))) - 1
+    return known.withColumn("gap", gap).groupBy("meter_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("known_days"),
+        F.count_if(F.col("gap") > 0).alias("gaps"),
+        F.coalesce(F.sum(F.when(F.col("gap") > 0, F.col("gap"))), F.lit(0)).cast("long").alias("missing_days"),
+        F.coalesce(F.max(F.when(F.col("gap") > 0, F.col("gap"))), F.lit(0)).cast("long").alias("longest_gap"))
+
+
+METER_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT meter_id, reading_ts::DATE AS day FROM meter_readings
+           WHERE power_kw IS NOT NULL AND NOT isnan(power_kw) AND reading_ts IS NOT NULL),
+g AS (SELECT meter_id, day,
+             datediff('day', lag(day) OVER (PARTITION BY meter_id ORDER BY day), day) - 1 AS gap FROM d)
+SELECT meter_id, min(day) AS first_day, max(day) AS last_day, count(*) AS known_days,
+       count(*) FILTER (WHERE gap > 0) AS gaps,
+       coalesce(sum(gap) FILTER (WHERE gap > 0), 0)::BIGINT AS missing_days,
+       coalesce(max(gap) FILTER (WHERE gap > 0), 0)::BIGINT AS longest_gap
+FROM g GROUP BY meter_id
+"""
+
+
 def spline_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps in each meter's daily mean power from a quadratic LS spline."""
     s = _meter_daily(spark, data_dir)
