@@ -16,6 +16,7 @@ CASES = [
     ("price_quantiles", orders.price_quantiles, orders.PRICE_QUANTILES_SQL),
     ("city_product_pivot", orders.city_product_pivot, orders.CITY_PRODUCT_PIVOT_SQL),
     ("product_revenue", orders.product_revenue, orders.PRODUCT_REVENUE_SQL),
+    ("order_pipeline_report", orders.order_pipeline_report, orders.ORDER_PIPELINE_REPORT_SQL),
     ("cumulative_revenue", orders.cumulative_revenue, orders.CUMULATIVE_REVENUE_SQL),
     ("add_row_position", energy.add_row_position, energy.ADD_ROW_POSITION_SQL),
     ("district_efficiency", energy.district_efficiency, energy.DISTRICT_EFFICIENCY_SQL),

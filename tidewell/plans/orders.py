@@ -431,6 +431,8 @@ def clean_orders_frames(orders: DataFrame, catalog: DataFrame,
         "quarantine": quarantine,
         "missing_before": missing_before,
         "reconciled": marked,
+        "imputed": imputed,
+        "rated": rated,
     }
 
 
@@ -464,6 +466,50 @@ def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return out.read("clean_orders")
 
 
+PIPELINE_REPORT_COLUMNS = ["raw_rows", "quarantined", "quantity_filled", "discount_filled",
+                           "duplicates_dropped", "totals_mismatched", "price_outliers_removed",
+                           "ratings_filled", "clean_rows"]
+
+
+def order_pipeline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with what each cleaning step did to the order export.
+
+    Counts, in step order: raw rows, rows quarantined for a bad date,
+    quantities and discounts filled from product medians, repeated records
+    dropped, recorded totals that disagreed with the recomputed ones, price
+    outliers removed, missing or out-of-range ratings filled with the
+    product median, and rows in the cleaned table.  The counts come from
+    five aggregates over the cleaning plan itself (the deduplicated stage
+    is checkpointed once and shared); only the nine numbers reach the
+    driver.
+    """
+    raw = _orders(spark, data_dir)
+    frames = clean_orders_frames(raw, _catalog(spark, data_dir), cut_lineage)
+    dated = raw.withColumn("__kept", parse_date_text("order_date").isNotNull())
+    kept = F.col("__kept")
+    valid_rating = F.coalesce(F.col("rating").between(1, 5), F.lit(False))
+    aggregates = [
+        dated.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(~kept).alias("quarantined"),
+                  F.count_if(kept).alias("kept"),
+                  F.count_if(kept & F.col("quantity").isNull()).alias("q_before"),
+                  F.count_if(kept & F.col("discount").isNull()).alias("d_before")),
+        frames["imputed"].agg(F.count_if(F.col("quantity").isNull()).alias("q_after"),
+                              F.count_if(F.col("discount").isNull()).alias("d_after")),
+        frames["reconciled"].agg(
+            F.count(F.lit(1)).alias("deduped"), F.count_if("mismatch").alias("mismatched"),
+            F.count_if("__outlier").alias("outliers"),
+            F.count_if(~F.col("__outlier") & ~valid_rating).alias("r_before")),
+        frames["rated"].agg(F.count_if(F.col("rating").isNull()).alias("r_after")),
+        frames["clean"].agg(F.count(F.lit(1)).alias("n")),
+    ]
+    # Independent one-row jobs: run them side by side.
+    with ThreadPoolExecutor(max_workers=len(aggregates)) as pool:
+        a, b, c, d, e = pool.map(lambda df: df.first(), aggregates)
+    row = (a["raw_rows"], a["quarantined"], a["q_before"] - b["q_after"], a["d_before"] - b["d_after"],
+           a["kept"] - c["deduped"], c["mismatched"], c["outliers"], c["r_before"] - d["r_after"], e["n"])
+    return spark.createDataFrame([row], ", ".join(f"{n} long" for n in PIPELINE_REPORT_COLUMNS))
+
+
 _CLEAN_CTE = f"""
 WITH dated AS (SELECT *, {duck_date('order_date')} AS order_day FROM shop_orders),
 kept AS (SELECT * FROM dated WHERE order_day IS NOT NULL),
@@ -488,6 +534,21 @@ clean AS (SELECT r.order_id, r.order_day AS order_date, r.city, r.product, r.qua
 
 CLEAN_ORDERS_SQL = _CLEAN_CTE + "SELECT * FROM clean"
 
+ORDER_PIPELINE_REPORT_SQL = _CLEAN_CTE + """
+SELECT (SELECT count(*) FROM dated) AS raw_rows,
+       (SELECT count(*) FROM dated WHERE order_day IS NULL) AS quarantined,
+       (SELECT count(*) FROM kept WHERE quantity IS NULL) - (SELECT count(*) FROM imputed WHERE quantity IS NULL)
+           AS quantity_filled,
+       (SELECT count(*) FROM kept WHERE discount IS NULL) - (SELECT count(*) FROM imputed WHERE discount IS NULL)
+           AS discount_filled,
+       (SELECT count(*) FROM normed) - (SELECT count(*) FROM dedup) AS duplicates_dropped,
+       (SELECT count(*) FROM dedup WHERE abs(total - quantity * price * (1 - discount)) > 0.01) AS totals_mismatched,
+       (SELECT count(*) FROM recon) - (SELECT count(*) FROM kept2) AS price_outliers_removed,
+       (SELECT count(*) FROM rated r LEFT JOIN rmed m ON r.product = m.product
+        WHERE r.rating IS NULL AND m.mr IS NOT NULL) AS ratings_filled,
+       (SELECT count(*) FROM clean) AS clean_rows
+"""
+
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full cleaning job and continue from its written output."""
