@@ -54,18 +54,19 @@ def _small_star(e: DataFrame) -> DataFrame:
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _stars_only(e: DataFrame) -> bool:
+    """Whether each edge leads from a centre to a node that has no other edge."""
+    ends = e.select(F.col("b").alias("node"), F.lit(1).alias("outer"), F.lit(0).alias("centre")).unionAll(
+        e.select(F.col("a").alias("node"), F.lit(0).alias("outer"), F.lit(1).alias("centre")))
+    roles = ends.groupBy("node").agg(F.sum("outer").alias("outer"), F.max("centre").alias("centre"))
+    return roles.where(F.col("outer") + F.col("centre") > 1).isEmpty()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component): component = smallest node id of its component."""
     e = cut_lineage(edges.select("a", "b"))
-    if e.limit(1).count() == 0:
-        return nodes.withColumn("component", F.col("node"))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).unionAll(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    # Converged: every non-minimal node has exactly one edge, to its minimum.
-    owner = e.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "node")
+    while not _stars_only(e):
+        e = cut_lineage(_small_star(_large_star(e)))
+    owner = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return nodes.join(owner, "node", "left").withColumn(
         "component", F.coalesce(F.col("component"), F.col("node")))
