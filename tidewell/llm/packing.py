@@ -122,6 +122,8 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
                 fill[source] -= amount
                 fill[target] += amount
                 moved = True
+        if moved:
+            stuck.clear()
         if not bins[source]:
             count -= 1
         elif not moved:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Characters that one vectorised step handles; bounds the memory of a task.
-STEP_CHARS = 1 << 21
+STEP_CHARS = 1 << 20
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
