@@ -24,10 +24,8 @@ def test_exact_quantiles_match_pandas_with_skew_and_nulls(spark):
     pdf = pd.DataFrame({"g": g, "v": v})
     df = spark.createDataFrame(pdf).withColumn("v", F.when(~F.isnan("v"), F.col("v")))
     want = pdf.groupby("g", dropna=False)["v"].quantile([0.25, 0.5]).unstack()
-    # Both strategies: the in-memory aggregate and the range-partitioned ranks.
-    for limit in (10 ** 9, 10):
-        got = exact_quantiles(df, "v", {"q1": 0.25, "m": 0.5}, ["g"], num_partitions=5,
-                              in_memory_limit=limit).toPandas()
+    for parts in (1, 5):
+        got = exact_quantiles(df, "v", {"q1": 0.25, "m": 0.5}, ["g"], num_partitions=parts).toPandas()
         assert len(got) == 4
         for _, r in got.iterrows():
             w = want.loc[r["g"]] if r["g"] is not None else want[want.index.isna()].iloc[0]
@@ -244,26 +242,6 @@ def test_relational_helpers(spark):
     assert str(r.reached_on) == "2026-01-02" and r.half == 2.0
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from tidewell.operators.relational import broadcast_if_small
-    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
-    dim = spark.range(10).withColumnRenamed("id", "k")
-
-    def plan(joined):
-        return joined._jdf.queryExecution().executedPlan().toString()
-
-    with_hint = facts.join(broadcast_if_small(dim, max_rows=10), "k")
-    assert "BroadcastHashJoin" in plan(with_hint)
-    assert with_hint.count() == 1000
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        without_hint = facts.join(broadcast_if_small(dim, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in plan(without_hint)
-        assert without_hint.count() == 1000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_sample_values_support(spark):
     from tidewell.sources.generators import sample_values
     ids = spark.range(20000).withColumnRenamed("id", "i")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidewell.operators.ranking import IN_MEMORY_GROUP_LIMIT, exact_quantiles
+from tidewell.operators.ranking import exact_quantiles, null_safe_join
 
 
 def missing_report(df: DataFrame, cols: Sequence[str] | None = None,
@@ -80,23 +80,15 @@ def quality_index(df: DataFrame, key: str, cols: Sequence[str],
 
 
 def group_profile(df: DataFrame, by: str, value: str) -> DataFrame:
-    """Per group: rows, sum, mean, exact median, sample std and share of total.
-
-    When every group is within the in-memory bound the median is part of
-    the same aggregate; otherwise it comes from the skew-safe ranking path.
-    """
+    """Per group: rows, sum, mean, exact median, sample std and share of total."""
     aggs = [
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(value), F.lit(0.0)).alias("revenue"),
         F.avg(value).alias("mean_total"),
         F.stddev_samp(value).alias("std_total"),
     ]
-    largest = df.groupBy(by).agg(F.count(value).alias("__c")).agg(F.max("__c")).first()[0] or 0
-    if largest <= IN_MEMORY_GROUP_LIMIT:
-        prof = df.groupBy(by).agg(*aggs, F.percentile(F.col(value).cast("double"), 0.5).alias("median_total"))
-    else:
-        med = exact_quantiles(df.where(F.col(by).isNotNull()), value, {"median_total": 0.5}, [by]).drop("n")
-        prof = df.groupBy(by).agg(*aggs).join(med, by, "left")
+    med = exact_quantiles(df, value, {"median_total": 0.5}, [by]).drop("n")
+    prof = null_safe_join(df.groupBy(by).agg(*aggs), med, [by], "left")
     grand = prof.agg(F.sum("revenue").alias("g")).select("g").scalar()
     return prof.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("revenue"), F.when(grand != 0, grand)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewell.functions.labels import normalize_label
 from tidewell.functions.draws import uniform_draw
-from tidewell.operators.ranking import IN_MEMORY_GROUP_LIMIT, exact_quantiles, rank_within
+from tidewell.operators.ranking import exact_quantiles, rank_within
 
 
 def filter_rows(df: DataFrame, predicate: Column, negate: bool = False) -> DataFrame:
@@ -79,23 +79,14 @@ def null_where(df: DataFrame, col: str, predicate: Column) -> DataFrame:
 def group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Exact median of each of ``cols`` per ``by`` group (NULL keys dropped).
 
-    When every group is within the in-memory bound, all medians come from
-    one ``percentile`` aggregate; otherwise each column is ranked with the
-    skew-safe path of ``exact_quantiles``.
+    All columns are ranked together, as values of (group, column).
     """
     by = list(by)
-    keyed = df
-    for b in by:
-        keyed = keyed.where(F.col(b).isNotNull())
-    largest = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).first()[0] or 0
-    if largest <= IN_MEMORY_GROUP_LIMIT:
-        return keyed.groupBy(*by).agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"__med_{c}")
-                                        for c in cols])
-    result = None
-    for c in cols:
-        med = exact_quantiles(keyed, c, {f"__med_{c}": 0.5}, by).drop("n")
-        result = med if result is None else result.join(med, by, "full")
-    return result
+    keyed = df.dropna(subset=by) if by else df
+    cells = F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("double").alias("v")) for c in cols])
+    long = keyed.select(*by, F.explode(cells).alias("__cell")).select(*by, "__cell.col", "__cell.v")
+    medians = exact_quantiles(long, "v", {"median": 0.5}, [*by, "col"])
+    return medians.groupBy(*by).agg(*[F.max(F.when(F.col("col") == c, F.col("median"))).alias(f"__med_{c}") for c in cols])
 
 
 def impute_by_group(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:

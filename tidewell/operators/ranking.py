@@ -9,14 +9,12 @@ the partition id into the upper bits), a small table of per-(partition,
 group) counts gives every block its offset, and position = offset + local
 index.  The counts table has at most (partitions + groups) rows.
 
-Exact quantiles then only need the rows whose position is one of the two
-order statistics around p * (n - 1) -- a tiny filtered set -- so no group
-ever holds all of its values in one aggregation buffer.
+Exact quantiles do the same with counts of distinct values, so no group ever
+holds all of its values in one aggregation buffer.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -93,15 +91,8 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     )
 
 
-# Largest group whose values may sit in one aggregation buffer: Spark's
-# exact ``percentile`` keeps a group's distinct values in memory, so it is
-# only used when every group is known to be at most this large.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    by: Sequence[str] = (), num_partitions: int | None = None,
-                    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+                    by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, linear interpolation.
 
     For each name -> p in ``probs`` the quantile is the value at position
@@ -110,45 +101,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     group with at least one non-NULL value: the ``by`` columns, ``n`` and
     one column per name.
 
-    One cheap aggregate first finds the largest group.  If no group exceeds
-    ``in_memory_limit`` values, a single ``percentile`` aggregate answers
-    exactly; otherwise the positions are computed by range partitioning
-    (``rank_within``), which splits any hot group over many tasks.
+    Equal values of a group are counted before anything is moved, so a value
+    that fills most rows is one row from there on.  The counts are
+    range-partitioned on (group, value), and running counts give each value
+    the positions it covers.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("__c")) if by else vals.agg(F.count(F.lit(1)).alias("__c"))
-    largest = sizes.agg(F.max("__c")).first()[0] or 0
-    if largest <= in_memory_limit:
-        return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                     *[F.percentile("__v", float(p)).alias(name) for name, p in probs.items()])
-    ranked = rank_within(vals, by, ["__v"], num_partitions, "__r", "__n")
-    n1 = F.col("__n") - F.lit(1)
-    wanted = None
-    for p in probs.values():
-        pos = n1 * F.lit(float(p))
-        c = (F.col("__r") == F.floor(pos)) | (F.col("__r") == F.ceil(pos))
-        wanted = c if wanted is None else wanted | c
-    picked = ranked.where(wanted)
-    aggs = [F.first("__n").alias("n")]
-    for name, p in probs.items():
-        pos = n1 * F.lit(float(p))
-        lo_v = F.max(F.when(F.col("__r") == F.floor(pos), F.col("__v")))
-        hi_v = F.max(F.when(F.col("__r") == F.ceil(pos), F.col("__v")))
-        frac = F.first(pos - F.floor(pos))
-        aggs.append((lo_v + (hi_v - lo_v) * frac).alias(name))
-    return picked.groupBy(*by).agg(*aggs)
-
-
-def scalar_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                     num_partitions: int | None = None) -> dict[str, Column]:
-    """Whole-table exact quantiles as scalar-subquery columns."""
-    q = exact_quantiles(df, value, probs, (), num_partitions)
-    return {name: q.select(name).scalar() for name in probs}
-
-
-def median_of(p: float) -> bool:
-    return math.isclose(p, 0.5)
+    tally = df.select(*by, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull()) \
+        .groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    order = [F.col(c).asc_nulls_first() for c in [*by, "__v"]]
+    part = cut_lineage(tally.repartitionByRange(_partitions(df, num_partitions), *order)
+                       .withColumn("__pid", F.spark_partition_id()))
+    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = part.groupBy("__pid", *by).agg(F.sum("__c").alias("__t")).select(
+        "__pid", *by, F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__base"),
+        F.sum("__t").over(Window.partitionBy(*by)).alias("n"))
+    local = part.withColumn("__end", F.sum("__c").over(Window.partitionBy("__pid", *by).orderBy("__v")))
+    ranked = null_safe_join(local, blocks, ["__pid", *by])
+    end = F.col("__base") + F.col("__end")
+    covers = lambda r: (r >= end - F.col("__c")) & (r < end)
+    places = {name: (F.col("n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    ends = [F.max(F.when(covers(f(pos)), F.col("__v"))).alias(f"__{side}_{name}")
+            for name, pos in places.items() for side, f in (("lo", F.floor), ("hi", F.ceil))]
+    found = ranked.groupBy(*by).agg(F.max("n").alias("n"), *ends)
+    return found.select(*by, "n", *[
+        (F.col(f"__lo_{name}") + (F.col(f"__hi_{name}") - F.col(f"__lo_{name}")) * (pos - F.floor(pos))).alias(name)
+        for name, pos in places.items()])
 
 
 def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,

@@ -31,17 +31,6 @@ def first_n(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) -> Data
     return df.orderBy(*order_by).limit(n)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when it holds at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large input
-    costs little.  A larger input is returned unmarked: the join then
-    shuffles both sides on the key, or adaptive execution picks a broadcast
-    from the sizes it measures at run time.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def concat(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames by column name, duplicates kept."""
     out = frames[0]
@@ -84,9 +73,12 @@ def best_period(df: DataFrame, ts: str, value: str, unit: str = "month") -> Data
 
 
 def seasonal_spread(df: DataFrame, by: str, ts: str, value: str) -> DataFrame:
-    """Per group: max minus min of month-of-year sums; flag the largest spread."""
+    """Per group: max minus min of month-of-year sums; flag the largest spread.
+
+    A month whose values are all NULL counts as 0.
+    """
     monthly = df.where(F.col(by).isNotNull()).groupBy(by, F.month(ts).alias("__m")) \
-        .agg(F.sum(value).alias("__s"))
+        .agg(F.coalesce(F.sum(value), F.lit(0)).alias("__s"))
     spread = monthly.groupBy(by).agg((F.max("__s") - F.min("__s")).alias("spread"))
     top = spread.orderBy(F.col("spread").desc_nulls_last(), F.col(by).asc()).limit(1) \
         .select(by, F.lit(True).alias("most_seasonal"))

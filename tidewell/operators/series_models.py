@@ -310,7 +310,9 @@ def quadratic_spline_fill(i: np.ndarray, y: np.ndarray, knot_every: int = 14,
     knots = np.arange(lo + knot_every, hi, knot_every, dtype=float)
     # Keep the system determined: at most one knot per three known points.
     max_knots = max(int(known.sum() // 3) - 3, 0)
-    knots = knots[:max_knots] if len(knots) > max_knots else knots
+    if len(knots) > max_knots:
+        # Fewer knots, spread so that as many known points lie between any two.
+        knots = np.quantile(i[known], np.arange(1, max_knots + 1) / (max_knots + 1))
     scale = max(hi - lo, 1.0)
     t = (i - lo) / scale
     k = (knots - lo) / scale

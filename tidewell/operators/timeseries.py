@@ -160,10 +160,13 @@ def autocorrelation(series: DataFrame, keys: Sequence[str], value: str, order: s
 
 
 def lag_regression(series: DataFrame, keys: Sequence[str], value: str, order: str = "i") -> DataFrame:
-    """Least-squares line value_i = intercept + slope * value_(i-1) per key."""
-    p = lag_pairs(series, keys, value, order).where(F.col("__prev").isNotNull())
-    x, y = F.col("__prev"), F.col(value)
-    agg = p.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.regr_sxx(y, x).alias("sxx"),
+    """Least-squares line value_i = intercept + slope * value_(i-1) per key.
+
+    A key with one value has no pair: n is 0 and the line is NULL.
+    """
+    p = lag_pairs(series, keys, value, order)
+    x, y = F.col("__prev"), F.when(F.col("__prev").isNotNull(), F.col(value))
+    agg = p.groupBy(*keys).agg(F.count(x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
                                F.regr_sxy(y, x).alias("sxy"), F.avg(x).alias("mx"), F.avg(y).alias("my"))
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
     slope = F.when(ok, F.col("sxy") / F.col("sxx"))

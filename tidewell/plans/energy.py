@@ -92,7 +92,7 @@ def energy_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _readings(spark, data_dir, ["reading_id", "power_kw", "temperature_c"])
     return r.select("reading_id", "power_kw", "temperature_c",
                     demand_expr("power_kw", "temperature_c").alias("demand"),
-                    (F.col("power_kw") * 1.5 + F.col("temperature_c") * 0.1).alias("total_cost"))
+                    (clean_double("power_kw") * 1.5 + clean_double("temperature_c") * 0.1).alias("total_cost"))
 
 
 ENERGY_DEMAND_SQL = _R_CTE + """

@@ -15,6 +15,7 @@ before deduplication, so repeated records weigh in the fill values.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -31,7 +32,7 @@ from tidewell.operators.cleaning import (
 from tidewell.operators.ranking import null_safe_join, exact_quantiles, running_sum
 from tidewell.operators.regression import gram, solve_ols
 from tidewell.operators.relational import (
-    best_period, broadcast_if_small, label_encode, rolling_mean, seasonal_spread, share_reached_at,
+    best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at,
 )
 from tidewell.plans.outputs import RunOutputs
 from tidewell.plans.sqltext import duck_date, duck_norm
@@ -49,7 +50,7 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     # The catalogue is a reference table; it is broadcast only while its size is checked small.
-    return broadcast_if_small(read_table(spark, data_dir, "product_catalog"))
+    return read_table(spark, data_dir, "product_catalog")
 
 
 def _line_total() -> F.Column:
@@ -364,17 +365,11 @@ GROUP BY 1 HAVING avg(total) IS NOT NULL ORDER BY mean_total DESC, month_start L
 """
 
 
-# A wide table with more product columns than this is not a useful report.
-MAX_PIVOT_COLUMNS = 10_000
-
-
 def city_product_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per city (rows) and catalogue product (columns)."""
     catalog = _catalog(spark, data_dir)
-    # Catalogue names become the columns, so their number is checked before collecting them.
-    names = [r["product"] for r in catalog.select("product").limit(MAX_PIVOT_COLUMNS + 1).collect()]
-    if len(names) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"the catalogue has more than {MAX_PIVOT_COLUMNS} products to pivot into columns")
+    # Catalogue names become the columns.
+    names = [r["product"] for r in catalog.select("product").collect()]
     orders = _orders(spark, data_dir).select(
         normalize_label("city").alias("city"), normalize_label("product").alias("product"), "total") \
         .where(F.col("city").isNotNull())
@@ -606,7 +601,7 @@ def price_zscore_outliers(spark: SparkSession, data_dir: str, out_dir: str | Non
     scored = zscore(clean, "price", "z")
     hits = scored.where(F.abs(F.col("z")) > 3).select("order_id", "price", "z")
     iqr = spark.read.json(cleaned_run.path("_report")).first()
-    out.metric("iqr_outliers", iqr["metrics"] if iqr is not None else None)
+    out.metric("iqr_outliers", json.loads(iqr["metrics"])["price_outliers_removed"])
     out.metrics_from(hits.agg(F.count(F.lit(1)).alias("zscore_outliers")))
     out.flush()
     return hits

@@ -39,10 +39,8 @@ FEATURES = ["volatility", "debt_ratio", "inflation", "rate_change", "liquidity",
             "growth", "spread", "beta", "momentum"]
 # Random forests in MLlib cap the tree depth at 30: "unlimited" means that.
 MAX_TREE_DEPTH = 30
-# Regression forests: deep enough for the score's interactions, shallow
-# enough that each tree level is not a pass for a handful of rows.
-REGRESSOR_DEPTH = 12
-_FOREST_TUNING = {"cacheNodeIds": True}
+# More memory for statistics means fewer passes for the many nodes of deep trees.
+_FOREST_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 
 
 def _risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +253,7 @@ def forest_risk_regressor(spark: SparkSession, data_dir: str, seed: int = 42) ->
     """Random-forest regression of risk score; predictions for the test rows."""
     data = _assembled(_split(spark, data_dir))
     model = RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
-                                  maxDepth=REGRESSOR_DEPTH, seed=seed, labelCol="risk_score",
+                                  maxDepth=MAX_TREE_DEPTH, seed=seed, labelCol="risk_score",
                                   **_FOREST_TUNING) \
         .fit(data.where(F.col("split") == "train"))
     return model.transform(data.where(F.col("split") == "test")).select("obs_id", "prediction")
@@ -266,7 +264,7 @@ def risk_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42)
     feats = ["volatility", "debt_ratio", "inflation"]
     rows = drop_missing(_risk(spark, data_dir), feats)
     model = RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
-                                  maxDepth=REGRESSOR_DEPTH, seed=seed, labelCol="risk_score",
+                                  maxDepth=MAX_TREE_DEPTH, seed=seed, labelCol="risk_score",
                                   **_FOREST_TUNING) \
         .fit(_assembled(rows, feats))
     imp = model.featureImportances.toArray()

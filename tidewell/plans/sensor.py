@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewell.functions.numeric import magnitude
 from tidewell.operators.ranking import exact_quantiles
-from tidewell.operators.relational import broadcast_if_small
 from tidewell.plans.outputs import RunOutputs
 from tidewell.session import read_table
 
@@ -53,7 +52,7 @@ def layout_grid_frame(means: DataFrame, layout: DataFrame, rows: int = 3, cols:
     cells = means.sparkSession.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(r).alias("grid_row"), F.lit(c).alias("grid_col"))
         for r in range(rows) for c in range(cols)])).alias("cell")).select("cell.*")
-    placed = cells.join(broadcast_if_small(layout.select("location", "grid_row", "grid_col")),
+    placed = cells.join(layout.select("location", "grid_row", "grid_col"),
                         ["grid_row", "grid_col"], "left")
     return placed.join(means, "location", "left").select(
         F.col("grid_row").cast("int"), F.col("grid_col").cast("int"), "location", "mean_magnitude")

@@ -17,6 +17,10 @@ from tidewell.plans.outputs import RunOutputs
 LATE_LIMIT_HOURS = 6
 
 
+#: Input of a micro-batch: small files share one, so their number doesn't set the number of batches.
+BATCH_BYTES = 8 << 30
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -25,12 +29,12 @@ def _file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A Parquet file stream over a folder, or over one file of a folder."""
     if source.endswith(".parquet") and "/" in source:
         folder, name = source.rsplit("/", 1)
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES) \
             .option("pathGlobFilter", name).parquet(folder)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
 
 
-def _run(query_builder, checkpoint: str, max_files: int = 1) -> None:
+def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -86,9 +90,10 @@ def hourly_consumption(spark: SparkSession, source: str, windows: str, late: str
     tagged = stream.withColumn("window_start", start).withColumn("late", F.col("received_ts") > limit)
 
     def late_sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.where("late").drop("late"), late, batch_id)
+        _write_batch(batch, late, batch_id)
 
-    _run(tagged.writeStream.foreachBatch(late_sink), checkpoint + "/late")
+    too_late = tagged.where("late").drop("late").dropDuplicates(["reading_id"])
+    _run(too_late.writeStream.foreachBatch(late_sink), checkpoint + "/late")
 
     # Watermarks need a zoned timestamp; the zone-free hour stays the key.
     on_time = tagged.where(~F.col("late")).withColumn("event_ts", F.col("reading_ts").cast("timestamp")) \
@@ -123,6 +128,7 @@ def stream_hourly_consumption(spark: SparkSession, data_dir: str, out_dir: str |
     source = f"{data_dir.rstrip('/')}/meter_readings.parquet"
     schema = spark.read.parquet(source).schema
     for _ in range(2):
-        hourly_consumption(spark, source, out.path("windows"), out.path("late_readings"),
+        hourly_consumption(spark, source, out.path("_updates"), out.path("late_readings"),
                            out.path("_checkpoint"), schema)
-    return latest_windows(spark, out.path("windows"))
+    out.table("windows", latest_windows(spark, out.path("_updates")))
+    return out.read("windows")

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators.cleaning import dedup_latest
-from tidewell.sources.files import path_exists
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int,
@@ -23,7 +22,8 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int
     """Upsert ``batch`` into version ``version - 1`` of ``target``; returns the new path."""
     prev = f"{target}/v={version - 1}"
     combined = batch
-    if version > 0 and path_exists(spark, prev):
+    if version > 0:
+        # A missing version is an error: going on without it would lose its rows.
         combined = spark.read.parquet(prev).select(*batch.columns).unionByName(batch)
     merged = dedup_latest(combined, keys, order_by)
     path = f"{target}/v={version}"
