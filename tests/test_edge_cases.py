@@ -13,7 +13,7 @@ from tidewell.operators.series_models import quadratic_spline_fill
 from tidewell.operators.timeseries import lag_regression
 from tidewell.sources.files import read_csv, write_csv
 from tidewell.streaming.ingest import hourly_consumption
-from tidewell.streaming.merge import merge_batch
+from tidewell.streaming.merge import bucket_folders, merge_batch, read_version
 
 
 def test_quantiles_when_one_value_fills_most_rows(spark):
@@ -55,10 +55,27 @@ def test_csv_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
 def test_merge_needs_the_version_before(spark, tmp_path):
     df = spark.createDataFrame([(1, 1)], "k int, v int")
     merge_batch(spark, f"{tmp_path}/t", df, 0, ["k"], ["v"])
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(ValueError, match="version 1 of .* is missing"):
         merge_batch(spark, f"{tmp_path}/t", df, 2, ["k"], ["v"])
 
 
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    target = f"{tmp_path}/t"
+    df = spark.createDataFrame([(k, 1) for k in range(100)] + [(None, 1)], "k int, v int")
+    change = spark.createDataFrame([(7, 0), (7, 3), (7, 2), (500, 1)], df.schema)
+    merge_batch(spark, target, df, 0, ["k"], ["v"], buckets=16)
+    merge_batch(spark, target, change, 1, ["k"], ["v"])
+    (n, before), (_, after) = (bucket_folders(spark, target, v) for v in (0, 1))
+    assert n == 16 and len(after) == 16
+    assert 1 <= sum(before[b] != after[b] for b in after) <= 2
+    # The same batch again, and one without rows, change nothing.
+    merge_batch(spark, target, change, 1, ["k"], ["v"])
+    merge_batch(spark, target, df.limit(0), 2, ["k"], ["v"])
+    assert bucket_folders(spark, target, 2)[1] == after
+    got = {r.k: r.v for r in read_version(spark, target, 2, df.schema).collect()}
+    assert got == {**{k: 1 for k in range(100)}, None: 1, 7: 3, 500: 1}
+
+
 def test_late_readings_are_stored_once(spark, tmp_path):
     start = dt.datetime(2026, 1, 1)
     late = (1, 7, start, start + dt.timedelta(days=30), 2.0)
