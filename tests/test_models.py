@@ -1,5 +1,6 @@
 """Models and text scoring on small inputs built by the tests."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.models import bayesian_ridge, isolation_forest_scores
 from tidewell.operators.regression import ols
-from tidewell.plans.reviews import markov_table, naive_bayes_scores, sentiment_scores, term_counts
+from tidewell.operators.series_models import hidden_state_days
+from tidewell.plans.reviews import count_vectors, markov_table, naive_bayes_scores, sentiment_scores, term_counts
 
 
 def _frame(spark, x, y, names):
@@ -77,3 +79,19 @@ def test_isolation_forest_flags_planted_outliers(spark):
     scores = isolation_forest_scores(spark.createDataFrame(pdf), "obs_id", ["a", "b", "c", "d"], 100, 256, 42)
     top = {r.obs_id for r in scores.orderBy(F.col("score").desc()).limit(20).collect()}
     assert set(range(10)) <= top
+
+
+def test_count_vectors_follow_the_vocabulary(spark):
+    # Made-up reviews; the terms in order are bad, good, tea.
+    df = spark.createDataFrame([(1, "good tea, good", 1), (2, "bad tea", 0), (3, None, None)], "review_id long, text string, label int")
+    got = {r.review_id: r.features.toArray().tolist() for r in count_vectors(df).collect()}
+    assert got == {1: [0, 2, 1], 2: [1, 0, 1], 3: [0, 0, 0]}
+
+
+def test_hidden_states_of_series_with_different_lengths(spark):
+    levels = {1: [10.0, 11.0] * 20 + [50.0, 51.0] * 20, 2: [5.0, 5.5, 90.0, 91.0] * 5, None: [1.0]}
+    rows = [(k, dt.date(2026, 1, 1) + dt.timedelta(days=i), v) for k, values in levels.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, day date, value double").repartition(3)
+    got = hidden_state_days(df, "id").collect()
+    assert sorted((str(r.id), r.day, r.value) for r in got) == sorted((str(k), d, v) for k, d, v in rows)
+    assert all(r.state == (r.value > 30) for r in got if r.id is not None)

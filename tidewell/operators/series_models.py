@@ -3,13 +3,15 @@
 Spark first reduces the raw readings to one value per key and day; each
 function here then receives one complete daily series -- at most a few
 thousand rows however large the input -- as an Arrow batch and returns
-its rows.  Only the small dense linear algebra (spline systems, ARIMA and
+its rows.  Hidden Markov models are fitted for many series at once.  Only the small dense linear algebra (spline systems, ARIMA and
 trend fits, HMM recursions) runs in NumPy; grouping, shuffling and the
 daily reduction stay in Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -198,101 +200,124 @@ def additive_forecast_frame(keys: list[str], periods: int = 10, changepoints: in
 # --------------------------------------------------------------------------
 
 def _gauss_logpdf(x: np.ndarray, mu: np.ndarray, var: np.ndarray) -> np.ndarray:
-    return -0.5 * (np.log(2 * np.pi * var)[None, :] + (x[:, None] - mu[None, :]) ** 2 / var[None, :])
+    """Log densities by day, series and state from values by day and series."""
+    return -0.5 * (np.log(2 * np.pi * var) + (x[:, :, None] - mu) ** 2 / var)
 
 
-def fit_gaussian_hmm(x: np.ndarray, states: int = 2, iters: int = 30, tol: float = 1e-5):
-    """Baum-Welch fit (scaled forward-backward) and Viterbi path.
+def fit_gaussian_hmms(x: np.ndarray, lengths: np.ndarray, states: int = 2, iters: int = 30, tol: float = 1e-5):
+    """Baum-Welch fits and Viterbi paths of many series at once.
 
-    Initialised from the quantiles of ``x``; states are numbered by mean.
-    Emissions and the M-step are vectorised; only the time recursions run
-    as Python loops over floats, which for two states is faster than a
-    NumPy call per step.
+    ``x`` has a row per day and a column per series; what lies beyond a
+    series' length is ignored.  The recursions step through the days once for
+    all series.  States start at quantiles of their series and are numbered by
+    mean.  Returns the paths (as ``x``), means and variances (series by state).
     """
-    xa = np.asarray(x, dtype=float)
-    n = len(xa)
-    k = states
-    mu = np.quantile(xa, np.linspace(0.25, 0.75, k)) if n else np.zeros(k)
-    var = np.full(k, max(float(np.var(xa)) if n else 1.0, 1e-6))
-    off = 0.1 / max(k - 1, 1)
-    trans = np.full((k, k), off) + np.eye(k) * (0.9 - off)
-    start = np.full(k, 1.0 / k)
-    prev_ll = -np.inf
-    rk = range(k)
+    days, m = x.shape
+    known = np.arange(days)[:, None] < lengths
+    x = np.where(known, x, np.nan)
+    mu = np.nanquantile(x, np.linspace(0.25, 0.75, states), axis=0).T
+    var = np.repeat(np.maximum(np.nanvar(x, axis=0), 1e-6)[:, None], states, axis=1)
+    x = np.where(known, x, 0.0)
+    off = 0.1 / max(states - 1, 1)
+    trans = np.tile(np.full((states, states), off) + np.eye(states) * (0.9 - off), (m, 1, 1))
+    start = np.full((m, states), 1.0 / states)
+    likelihood = np.full(m, -np.inf)
+    live = np.arange(m)
     for _ in range(iters):
-        logb = _gauss_logpdf(xa, mu, var)
-        shift = logb.max(axis=1)
-        b = np.exp(logb - shift[:, None]).tolist()
-        tr = trans.tolist()
-        alpha = [None] * n
-        c = [1.0] * n
-        a0 = [start[s] * b[0][s] for s in rk]
-        c[0] = sum(a0) or 1e-300
-        alpha[0] = [v / c[0] for v in a0]
-        for t in range(1, n):
-            prev = alpha[t - 1]
-            bt = b[t]
-            at = [sum(prev[r] * tr[r][s] for r in rk) * bt[s] for s in rk]
-            ct = sum(at) or 1e-300
-            c[t] = ct
-            alpha[t] = [v / ct for v in at]
-        beta = [None] * n
-        beta[n - 1] = [1.0] * k
-        xi = [[0.0] * k for _ in rk]
-        for t in range(n - 2, -1, -1):
-            nb = [b[t + 1][s] * beta[t + 1][s] for s in rk]
-            ct = c[t + 1]
-            beta[t] = [sum(tr[r][s] * nb[s] for s in rk) / ct for r in rk]
-            at = alpha[t]
-            for r in rk:
-                ar = at[r] / ct
-                row = tr[r]
-                acc = xi[r]
-                for s in rk:
-                    acc[s] += ar * row[s] * nb[s]
-        ga = np.array(alpha) * np.array(beta)
-        ga /= np.maximum(ga.sum(axis=1, keepdims=True), 1e-300)
-        ll = float(np.sum(np.log(c)) + shift.sum())
-        start = ga[0]
-        xi_a = np.array(xi)
-        trans = xi_a / np.maximum(xi_a.sum(axis=1, keepdims=True), 1e-300)
-        w = np.maximum(ga.sum(axis=0), 1e-300)
-        mu = (ga * xa[:, None]).sum(axis=0) / w
-        var = np.maximum((ga * (xa[:, None] - mu[None, :]) ** 2).sum(axis=0) / w, 1e-6)
-        if abs(ll - prev_ll) < tol * max(1.0, abs(ll)):
+        values, here, tr = x[:, live], known[:, live], trans[live]
+        logb = _gauss_logpdf(values, mu[live], var[live])
+        shift = logb.max(axis=2)
+        b = np.exp(logb - shift[:, :, None])
+        alpha, beta = np.empty_like(b), np.ones_like(b)
+        scale = np.ones((days, len(live)))
+        step = start[live] * b[0]
+        for t in range(days):
+            if t:
+                step = (alpha[t - 1][:, :, None] * tr).sum(axis=1) * b[t]
+            scale[t] = np.maximum(step.sum(axis=1), 1e-300)
+            alpha[t] = step / scale[t][:, None]
+        moves = np.zeros_like(tr)
+        for t in range(days - 2, -1, -1):
+            ahead = (b[t + 1] * beta[t + 1] / scale[t + 1][:, None])[:, None, :] * tr
+            ahead[~here[t + 1]] = 0.0
+            moves += alpha[t][:, :, None] * ahead
+            beta[t] = np.where(here[t + 1][:, None], ahead.sum(axis=2), 1.0)
+        share = alpha * beta
+        share /= np.maximum(share.sum(axis=2, keepdims=True), 1e-300)
+        share *= here[:, :, None]
+        now = np.where(here, np.log(scale) + shift, 0.0).sum(axis=0)
+        start[live] = share[0]
+        trans[live] = moves / np.maximum(moves.sum(axis=2, keepdims=True), 1e-300)
+        weight = np.maximum(share.sum(axis=0), 1e-300)
+        mu[live] = (share * values[:, :, None]).sum(axis=0) / weight
+        var[live] = np.maximum((share * (values[:, :, None] - mu[live]) ** 2).sum(axis=0) / weight, 1e-6)
+        going = ~(np.abs(now - likelihood[live]) < tol * np.maximum(1.0, np.abs(now)))
+        likelihood[live] = now
+        live = live[going]
+        if not len(live):
             break
-        prev_ll = ll
-    order = np.argsort(mu)
-    mu, var = mu[order], var[order]
-    trans = trans[np.ix_(order, order)]
-    start = start[order]
-    logb = _gauss_logpdf(xa, mu, var)
-    logt = np.log(np.maximum(trans, 1e-300))
-    delta = np.log(np.maximum(start, 1e-300)) + logb[0]
-    back = np.zeros((n, k), dtype=int)
-    for t in range(1, n):
-        scores = delta[:, None] + logt
-        back[t] = scores.argmax(axis=0)
-        delta = scores.max(axis=0) + logb[t]
-    path = np.zeros(n, dtype=int)
-    path[-1] = int(delta.argmax())
-    for t in range(n - 1, 0, -1):
-        path[t - 1] = back[t, path[t]]
+    order = np.argsort(mu, axis=1)
+    mu, var, start = (np.take_along_axis(v, order, axis=1) for v in (mu, var, start))
+    trans = np.take_along_axis(np.take_along_axis(trans, order[:, :, None], axis=1), order[:, None, :], axis=2)
+    logb, logt = _gauss_logpdf(x, mu, var), np.log(np.maximum(trans, 1e-300))
+    best = np.log(np.maximum(start, 1e-300)) + logb[0]
+    back = np.tile(np.arange(states), (days, m, 1))
+    for t in range(1, days):
+        scores = best[:, :, None] + logt
+        at = known[t]
+        back[t, at] = scores[at].argmax(axis=1)
+        best = np.where(at[:, None], scores.max(axis=1) + logb[t], best)
+    path = np.empty((days, m), dtype=int)
+    path[-1] = best.argmax(axis=1)
+    for t in range(days - 1, 0, -1):
+        path[t - 1] = back[t, np.arange(m), path[t]]
     return path, mu, var
 
 
-def hmm_frame(keys: list[str], states: int = 2):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        x = pdf["value"].to_numpy(dtype=float)
-        path, mu, var = fit_gaussian_hmm(x, states)
-        out = pd.DataFrame({"day": pdf["day"].to_numpy(), "value": x,
-                            "state": path.astype("int32"), "state_mean": mu[path],
-                            "state_std": np.sqrt(var[path])})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
-    return fn
+def fit_gaussian_hmm(x: np.ndarray, states: int = 2):
+    """Path, means and variances of one series."""
+    path, mu, var = fit_gaussian_hmms(np.asarray(x, dtype=float)[:, None], np.array([len(x)]), states)
+    return path[:, 0], mu[0], var[0]
+
+
+#: Rows of whole series that are fitted together, about.
+FIT_ROWS = 100_000
+
+
+def hidden_state_days(df: DataFrame, key: str, states: int = 2) -> DataFrame:
+    """Most likely state of each day, with its mean and deviation, per series of (key, day, value).
+
+    Each task reads its series in order and fits those of some ``FIT_ROWS``
+    rows together.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        series = pdf.groupby(key, dropna=False, sort=False).ngroup().to_numpy()
+        day = pdf.groupby(series).cumcount().to_numpy()
+        lengths = np.bincount(series)
+        x = np.zeros((lengths.max(), len(lengths)))
+        x[day, series] = pdf["value"]
+        path, mu, var = fit_gaussian_hmms(x, lengths, states)
+        state = path[day, series]
+        return pdf.assign(state=state.astype("int32"), state_mean=mu[series, state], state_std=np.sqrt(var[series, state]))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for pdf in frames:
+            held.append(pdf)
+            if sum(map(len, held)) >= FIT_ROWS:
+                rows = pd.concat(held, ignore_index=True)
+                # The last series may go on in the next frame.
+                last = rows[key].isna() if pd.isna(rows[key].iloc[-1]) else rows[key] == rows[key].iloc[-1]
+                if not last.all():
+                    yield fit(rows[~last])
+                held = [rows[last]]
+        if sum(map(len, held)):
+            yield fit(pd.concat(held, ignore_index=True))
+
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    kind = dict(df.dtypes)[key]
+    ordered = df.select(key, "day", "value").repartition(n, key).sortWithinPartitions(key, "day")
+    return ordered.mapInPandas(run, f"{key} {kind}, day date, value double, state int, state_mean double, state_std double")
 
 
 # --------------------------------------------------------------------------

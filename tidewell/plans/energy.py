@@ -551,10 +551,7 @@ def additive_forecast(spark: SparkSession, data_dir: str, periods: int = 10) ->
 
 def hidden_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-state Gaussian HMM of each consumer's daily energy, Viterbi state per day."""
-    s = _consumer_daily(spark, data_dir)
-    return sm.per_series(s, ["consumer_id"],
-        sm.hmm_frame(["consumer_id"], 2),
-        "consumer_id long, day date, value double, state int, state_mean double, state_std double")
+    return sm.hidden_state_days(_consumer_daily(spark, data_dir), "consumer_id", 2)
 
 
 def meter_daily_mean(readings: DataFrame) -> DataFrame:
