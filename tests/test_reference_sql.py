@@ -15,6 +15,7 @@ CASES = [
     ("parse_order_dates", orders.parse_order_dates, orders.PARSE_ORDER_DATES_SQL),
     ("price_quantiles", orders.price_quantiles, orders.PRICE_QUANTILES_SQL),
     ("city_product_pivot", orders.city_product_pivot, orders.CITY_PRODUCT_PIVOT_SQL),
+    ("monthly_city_revenue", orders.monthly_city_revenue, orders.MONTHLY_CITY_REVENUE_SQL),
     ("product_revenue", orders.product_revenue, orders.PRODUCT_REVENUE_SQL),
     ("order_pipeline_report", orders.order_pipeline_report, orders.ORDER_PIPELINE_REPORT_SQL),
     ("cumulative_revenue", orders.cumulative_revenue, orders.CUMULATIVE_REVENUE_SQL),

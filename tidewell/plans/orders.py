@@ -32,7 +32,7 @@ from tidewell.operators.cleaning import (
 from tidewell.operators.ranking import null_safe_join, exact_quantiles, running_sum
 from tidewell.operators.regression import gram, solve_ols
 from tidewell.operators.relational import (
-    best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at,
+    best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at, sort_rows,
 )
 from tidewell.plans.outputs import RunOutputs
 from tidewell.plans.sqltext import duck_date, duck_norm
@@ -365,6 +365,26 @@ GROUP BY 1 HAVING avg(total) IS NOT NULL ORDER BY mean_total DESC, month_start L
 """
 
 
+def monthly_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and recorded revenue per month and city, sorted by both.
+
+    Repeated export rows count each; rows without a readable date or a city
+    are left out, and a month without any total has a null revenue.
+    """
+    orders = _orders(spark, data_dir).select(
+        F.trunc(parse_date_text("order_date"), "month").alias("month_start"), normalize_label("city").alias("city"), "total")
+    known = orders.dropna(subset=["month_start", "city"])
+    sums = known.groupBy("month_start", "city").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
+    return sort_rows(sums, ["month_start", "city"])
+
+
+MONTHLY_CITY_REVENUE_SQL = f"""
+SELECT date_trunc('month', d)::DATE AS month_start, city, count(*) AS orders, sum(total) AS revenue
+FROM (SELECT {duck_norm('city')} AS city, {duck_date('order_date')} AS d, total FROM shop_orders)
+WHERE city IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def city_product_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per city (rows) and catalogue product (columns)."""
     catalog = _catalog(spark, data_dir)
