@@ -11,17 +11,6 @@ from tidewell.functions.draws import uniform_draw
 from tidewell.operators.ranking import exact_quantiles, rank_within
 
 
-def filter_rows(df: DataFrame, predicate: Column, negate: bool = False) -> DataFrame:
-    """Keep rows where ``predicate`` holds; with ``negate`` keep the others.
-
-    A NULL predicate fails the filter and therefore survives its negation,
-    like a missing value under a boolean mask.
-    """
-    if negate:
-        return df.where(~F.coalesce(predicate, F.lit(False)))
-    return df.where(predicate)
-
-
 def project(df: DataFrame, keep: Sequence[str] | None = None,
             drop: Sequence[str] | None = None) -> DataFrame:
     """Select ``keep`` columns, or drop ``drop`` columns."""
@@ -32,26 +21,15 @@ def project(df: DataFrame, keep: Sequence[str] | None = None,
     return df
 
 
-def derive(df: DataFrame, **formulas: Column | str) -> DataFrame:
-    """Add computed columns; a string formula is parsed as a SQL expression."""
-    return df.withColumns({name: F.expr(f) if isinstance(f, str) else f
-                           for name, f in formulas.items()})
-
-
 def normalize_labels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Trim Unicode white space and title-case each of ``cols``."""
     return df.withColumns({c: normalize_label(c) for c in cols})
 
 
-def nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Turn NaN into NULL in the given floating-point columns."""
-    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in cols})
-
-
 def dedup_first(df: DataFrame, subset: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per ``subset`` key: the first in ``order_by`` (ascending).
 
-    Written as a hash aggregate (``min_by`` over a struct of the row) rather
+    Written as an aggregate (``min_by`` over a struct of the row) rather
     than a window: partial aggregation collapses repeats on the map side,
     so a key with millions of repeats costs one row per task in the shuffle.
     """
@@ -71,11 +49,6 @@ def dedup_latest(df: DataFrame, subset: Sequence[str], order_by: Sequence[str])
     return best.select(*subset, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def null_where(df: DataFrame, col: str, predicate: Column) -> DataFrame:
-    """Blank ``col`` where ``predicate`` holds."""
-    return df.withColumn(col, F.when(F.coalesce(predicate, F.lit(False)), F.lit(None)).otherwise(F.col(col)))
-
-
 def group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Exact median of each of ``cols`` per ``by`` group (NULL keys dropped).
 

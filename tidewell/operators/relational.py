@@ -10,7 +10,7 @@ appear on tables that are already reduced to one row per calendar date
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -39,22 +39,16 @@ def concat(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def group_aggregate(df: DataFrame, by: Sequence[str | Column], aggs: Mapping[str, Column]) -> DataFrame:
-    """``groupBy(by)`` with named aggregate columns."""
-    return df.groupBy(*by).agg(*[c.alias(n) for n, c in aggs.items()])
+def unmatched_share(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
+    """Each value of ``on`` that ``dim`` lacks, its rows, and the percentage of all rows that lack a match.
 
-
-def unmatched_share(df: DataFrame, dim: DataFrame, on: str) -> tuple[DataFrame, Column]:
-    """Rows of ``df`` without a match in ``dim`` and their percentage of all rows.
-
-    Returns the unmatched rows (a left anti join) and a scalar column with
-    100 * unmatched / all rows.
+    Rows are counted per value first, so the join and the total read one row
+    per value.
     """
-    keys = dim.select(on).distinct()
-    unmatched = df.join(keys, on, "left_anti")
-    total = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    missing = unmatched.agg(F.count(F.lit(1)).alias("u")).select("u").scalar()
-    return unmatched, F.try_divide(F.lit(100.0) * missing, total)
+    counts = df.groupBy(on).agg(F.count(F.lit(1)).alias("rows"))
+    missing = counts.join(dim.select(on).distinct(), on, "left_anti")
+    share = F.try_divide(F.lit(100.0) * missing.agg(F.sum("rows")).scalar(), counts.agg(F.sum("rows")).scalar())
+    return missing.select(on, "rows", share.alias("unmatched_pct"))
 
 
 def group_delta(before: DataFrame, after: DataFrame, by: str, value: str) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewell.functions.numeric import clean_double, energy_demand as demand_expr
 from tidewell.operators.cleaning import add_row_id, downcast, sample_rows
-from tidewell.operators.relational import filter_above_median, per_capita
+from tidewell.operators.relational import filter_above_median, first_n, per_capita
 from tidewell.sources.generators import sample_values
 from tidewell.operators import series_models as sm
 from tidewell.operators import timeseries as ts
 from tidewell.plans.outputs import RunOutputs
-from tidewell.session import read_table
+from tidewell.session import cut_lineage, read_table
 
 READING_COLUMNS = ["reading_id", "meter_id", "consumer_id", "reading_ts", "received_ts",
                    "power_kw", "temperature_c", "category"]
@@ -104,7 +104,8 @@ SELECT reading_id, power_kw, temperature_c, power_kw * (1 + 0.05 * abs(temperatu
 def readings_above_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose power and temperature both exceed their exact medians."""
     r = _readings(spark, data_dir, ["reading_id", "power_kw", "temperature_c"])
-    return filter_above_median(r, ["power_kw", "temperature_c"])
+    # Both medians and the filter read the distinct readings: find them once.
+    return filter_above_median(cut_lineage(r), ["power_kw", "temperature_c"])
 
 
 READINGS_ABOVE_MEDIAN_SQL = _R_CTE + """
@@ -230,7 +231,7 @@ def top_consumers_by_energy(spark: SparkSession, data_dir: str, k: int = 10) ->
     """The ten consumers with the most energy, with name and kind."""
     r = _readings(spark, data_dir, ["reading_id", "consumer_id", "power_kw"])
     energy = r.groupBy("consumer_id").agg(F.sum("power_kw").alias("energy"))
-    top = energy.orderBy(F.col("energy").desc_nulls_last(), F.col("consumer_id").asc()).limit(k)
+    top = first_n(energy, [F.col("energy").desc_nulls_last(), F.col("consumer_id").asc()], k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("energy").desc_nulls_last(), F.col("consumer_id").asc())).cast("int"))
     consumers = read_table(spark, data_dir, "consumers").select("consumer_id", "name", "kind")

@@ -32,7 +32,7 @@ from tidewell.operators.cleaning import (
 from tidewell.operators.ranking import null_safe_join, exact_quantiles, running_sum
 from tidewell.operators.regression import gram, solve_ols
 from tidewell.operators.relational import (
-    best_period, label_encode, rolling_mean, seasonal_spread, share_reached_at, sort_rows,
+    best_period, date_parts, label_encode, rolling_mean, seasonal_spread, share_reached_at, sort_rows, unmatched_share,
 )
 from tidewell.plans.outputs import RunOutputs
 from tidewell.plans.sqltext import duck_date, duck_norm
@@ -266,12 +266,10 @@ FROM f
 def parse_order_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed order dates with year, month and month start; bad text quarantined."""
     out = RunOutputs(spark, "parse_order_dates", out_dir)
-    orders = _orders(spark, data_dir).withColumn("order_day", parse_date_text("order_date"))
+    orders = date_parts(_orders(spark, data_dir), "order_date", "order")
     out.table("quarantine", orders.where(F.col("order_day").isNull())
               .select("row_no", F.col("order_date").alias("raw_text")))
-    return orders.where(F.col("order_day").isNotNull()).select(
-        "row_no", "order_day", F.year("order_day").alias("year"), F.month("order_day").alias("month"),
-        F.trunc("order_day", "month").alias("month_start"))
+    return orders.where(F.col("order_day").isNotNull()).select("row_no", "order_day", "year", "month", "month_start")
 
 
 PARSE_ORDER_DATES_SQL = f"""
@@ -316,12 +314,8 @@ LEFT JOIN product_catalog c ON o.product = c.product
 
 def catalog_unmatched_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of order rows with no catalogue entry, listing the unmatched products."""
-    enriched = enrich(_orders(spark, data_dir).withColumn("product", normalize_label("product")),
-                      _catalog(spark, data_dir))
-    share = enriched.agg(F.try_divide(F.lit(100.0) * F.count_if(~F.col("matched")),
-                                      F.count(F.lit(1))).alias("p")).select("p").scalar()
-    return enriched.where(~F.col("matched")).groupBy("product") \
-        .agg(F.count(F.lit(1)).alias("rows")).withColumn("unmatched_pct", share)
+    products = _orders(spark, data_dir).select(normalize_label("product").alias("product"))
+    return unmatched_share(products, _catalog(spark, data_dir), "product")
 
 
 CATALOG_UNMATCHED_SHARE_SQL = f"""

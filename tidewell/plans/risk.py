@@ -299,11 +299,12 @@ def kmeans_risk(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
         model = KMeans(k=k, seed=s, maxIter=100, tol=1e-9, initMode="k-means||").fit(data)
         return model.summary.trainingCost, s, model
 
-    with ThreadPoolExecutor(max_workers=min(starts, 5)) as pool:
-        fits = list(pool.map(fit, range(seed, seed + starts)))
+    try:
+        with ThreadPoolExecutor(max_workers=min(starts, 5)) as pool:
+            fits = list(pool.map(fit, range(seed, seed + starts)))
+    finally:
+        data.unpersist()
     cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
-    best = (cost, model)
-    cost, model = best
     centres = [c.tolist() for c in model.clusterCenters()]
     out.metric("centres", centres)
     out.metric("total_cost", cost)

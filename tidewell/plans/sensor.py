@@ -111,6 +111,9 @@ def sensor_anomaly_report(spark: SparkSession, data_dir: str, threshold: float =
     out = RunOutputs(spark, "sensor_anomaly_report", out_dir)
     samples = add_magnitude(_samples(spark, data_dir)).where(F.col("magnitude").isNotNull()) \
         .select("sample_id", "device_id", "location", "time_s", "magnitude")
+    # Every output reads the distinct samples: store them once.
+    out.table("magnitudes", samples)
+    samples = out.read("magnitudes")
     stats = samples.agg(F.avg("magnitude").alias("m"), F.stddev_pop("magnitude").alias("s"))
     mean, std = stats.select("m").scalar(), stats.select("s").scalar()
     z = F.try_divide(F.abs(F.col("magnitude") - mean), F.when(std > 0, std))

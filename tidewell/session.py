@@ -2,10 +2,9 @@
 
 Jobs that write side outputs (quarantine rows, reports, cleaned tables,
 stream checkpoints) put them below one working root.  The root is the
-cluster's shared ``spark.checkpoint.dir`` when the session names one;
-otherwise a folder next to the SQL warehouse, which on a cluster is also
-shared storage.  Each run takes a fresh sub-folder, so concurrent or
-repeated runs never clobber each other.
+cluster's shared ``spark.checkpoint.dir``; a session on one machine may leave
+that out and gets a folder in its SQL warehouse.  Each run takes a fresh
+sub-folder, so concurrent or repeated runs never clobber each other.
 """
 
 from __future__ import annotations
@@ -66,6 +65,8 @@ def work_root(spark: SparkSession) -> str:
         ctx_dir = spark.sparkContext.getCheckpointDir()
         if ctx_dir:
             return ctx_dir.rstrip("/")
+    if root is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if root is None:
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         root = warehouse.rstrip("/") + "/_tidewell_work"
