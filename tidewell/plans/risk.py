@@ -352,7 +352,7 @@ def grid_search_forest(spark: SparkSession, data_dir: str, seed: int = 42, out_d
             results.append((int(values["numTrees"]), int(values["maxDepth"]), float(acc)))
         best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
         final = _forest_classifier(best[0], best[1], seed).fit(data)
-        final.write().overwrite().save(out.path("best_model"))
+        final.save(out.path("best_model"))
         out.metric("best", {"trees": best[0], "max_depth": best[1], "mean_accuracy": best[2]})
         out.flush()
     finally:

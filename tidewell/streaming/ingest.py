@@ -1,10 +1,10 @@
 """Streaming jobs over the meter feed.
 
-Both jobs read the readings as a file stream and write through
-``foreachBatch`` sinks that are idempotent per batch id: each micro-batch
-writes (overwrites) its own ``batch=<id>`` partition, so a batch replayed
-after a failure or restart replaces its earlier output instead of adding
-to it.  Together with the checkpoint this gives exactly-once tables.
+Both jobs read the readings as a file stream.  Tables that only grow are
+written by Spark's file sink, whose log lists the files of each finished
+micro-batch once, also after a failure or restart.  Windows change while
+readings come in: each batch appends the values it changed, and readers take
+the newest, so a batch written twice does no harm.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -21,10 +21,6 @@ LATE_LIMIT_HOURS = 6
 BATCH_BYTES = 8 << 30
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
 def _file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A Parquet file stream over a folder, or over one file of a folder."""
     if source.endswith(".parquet") and "/" in source:
@@ -34,6 +30,10 @@ def _file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
 
 
+def _append(df: DataFrame, table: str, checkpoint: str) -> None:
+    _run(df.writeStream.format("parquet").option("path", table), checkpoint)
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -53,11 +53,7 @@ def ingest_readings(spark: SparkSession, source: str, table: str, checkpoint: st
     """
     fresh = _file_stream(spark, source, schema).dropDuplicates(["reading_id"]) \
         .withColumn("power_kw", clean_double("power_kw"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table, batch_id)
-
-    _run(fresh.writeStream.foreachBatch(sink), checkpoint)
+    _append(fresh, table, checkpoint)
 
 
 def ingest_readings_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +67,7 @@ def ingest_readings_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     schema = spark.read.parquet(source).schema
     for _ in range(2):
         ingest_readings(spark, source, out.path("readings"), out.path("_checkpoint"), schema)
-    return spark.read.parquet(out.path("readings")).drop("batch")
+    return spark.read.schema(schema).parquet(out.path("readings"))
 
 
 def hourly_consumption(spark: SparkSession, source: str, windows: str, late: str, checkpoint: str,
@@ -89,11 +85,7 @@ def hourly_consumption(spark: SparkSession, source: str, windows: str, late: str
     limit = start + F.expr(f"INTERVAL {1 + late_hours} HOURS")
     tagged = stream.withColumn("window_start", start).withColumn("late", F.col("received_ts") > limit)
 
-    def late_sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, late, batch_id)
-
-    too_late = tagged.where("late").drop("late").dropDuplicates(["reading_id"])
-    _run(too_late.writeStream.foreachBatch(late_sink), checkpoint + "/late")
+    _append(tagged.where("late").drop("late").dropDuplicates(["reading_id"]), late, checkpoint + "/late")
 
     # Watermarks need a zoned timestamp; the zone-free hour stays the key.
     on_time = tagged.where(~F.col("late")).withColumn("event_ts", F.col("reading_ts").cast("timestamp")) \
@@ -105,7 +97,7 @@ def hourly_consumption(spark: SparkSession, source: str, windows: str, late: str
 
     def window_sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("consumer_id", "window_start", "readings", "sum_kw", "max_kw")
-        _write_batch(rows, windows, batch_id)
+        rows.write.mode("append").parquet(f"{windows}/batch={batch_id}")
 
     _run(agg.writeStream.outputMode("update").foreachBatch(window_sink), checkpoint + "/windows")
 
