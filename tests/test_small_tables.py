@@ -8,7 +8,9 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tidewell.plans import energy, exchange, orders, upserts
+from tidewell.operators.aggregates import summarize
+from tidewell.operators.cleaning import zscore
+from tidewell.plans import energy, exchange, orders, reviews, upserts
 from tidewell.sources.files import load_or_generate, scan_aggregate, write_csv
 from tidewell.streaming.ingest import hourly_consumption, latest_windows
 
@@ -173,3 +175,21 @@ def test_hourly_windows_over_several_feeds(spark, tmp_path):
         df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
         hourly_consumption(spark, f"{tmp_path}/feed", f"{tmp_path}/w", f"{tmp_path}/late", f"{tmp_path}/c", df.schema)
     assert rows_of(latest_windows(spark, f"{tmp_path}/w")) == [(7, hour, 3, 7.0, 5.0)]
+
+
+def test_summary_of_a_column(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (None,), (6.0,)], "v double")
+    assert [tuple(r) for r in summarize(df, ["v"]).collect()] == [("v", 3, 9.0, 3.0, 1.0, 6.0, 7 ** 0.5)]
+
+
+def test_zscore_uses_the_population_deviation(spark):
+    df = spark.createDataFrame([(2.0, 5.0), (4.0, 5.0), (None, 5.0)], "v double, same double")
+    assert [r.z for r in zscore(df, "v").collect()] == [-1.0, 1.0, None]
+    assert [r.z for r in zscore(df, "same").collect()] == [None] * 3
+
+
+def test_linear_svm_learns_which_words_are_good(spark, tmp_path):
+    rows = [(i, "fine tea again" if i % 2 else "stale tea again", i % 2 if i < 40 else None) for i in range(50)]
+    spark.createDataFrame(rows, "review_id long, text string, label int").write.parquet(f"{tmp_path}/customer_reviews.parquet")
+    got = reviews.linear_svm_reviews(spark, str(tmp_path), iterations=20).collect()
+    assert len(got) == 50 and all(r.predicted == r.review_id % 2 == (r.margin > 0) for r in got)
