@@ -200,6 +200,19 @@ def test_graph_search_recall_ties_and_odd_vectors(spark):
     assert [i for i, _ in got[100]] == list(range(101, 121))
 
 
+@pytest.mark.parametrize("size", [80, 120, 200])
+def test_graph_search_finds_neighbours_in_tight_groups(size):
+    rng = np.random.default_rng(size)
+    centres = rng.normal(size=(-(-6000 // size), 32))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    vectors = (np.repeat(centres, size, 0) + 0.02 * rng.normal(size=(len(centres) * size, 32))).astype(np.float32)
+    vectors = rng.permutation(vectors)
+    queries = vectors[::20]
+    found = graph_search.search_graph(vectors, graph_search.build_graph(vectors), queries, graph_search.VIEW)
+    want = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
+    assert (want[:, :, None] == found[:, None]).any(2).mean() >= 0.99
+
+
 def test_toxicity_and_language_on_held_out_texts(spark):
     """Two invented languages, and invented insults that mark toxic texts."""
     rng = random.Random(5)

@@ -2,9 +2,12 @@
 
 Vectors are dealt into shards of bounded size.  A shard's index is a hierarchy
 of graphs, thinner towards the top, each stored as one flat array of
-neighbours.  A search enters at the top and keeps the best vectors found so far
-at each level; all queries of a block walk in step, so that a step is one
-array operation.  The results of all shards are merged.
+neighbours.  Every node has a neighbour that rises to the next level or rises
+itself, so each tight group of vectors is known there, and risen nodes keep the
+links between groups that they get there.  A search enters at the top and keeps
+the best vectors found so far at each level; all queries of a block walk in
+step, so that a step is one array operation.  The results of all shards are
+merged.
 
 Equal vectors stand as one node with their smallest ids, as many as a result
 can need.
@@ -25,10 +28,10 @@ from tidewell.session import run_folder
 SHARD, QUERIES = 16_384, 1024
 #: Neighbours chosen for a node; others may choose it, too, up to twice as many in all.
 NEIGHBOURS = 24
-#: One in so many nodes rises to the next level.
-THINNER = 32
-#: Vectors that a search keeps in view.
-VIEW = 256
+#: Vectors that a search keeps in view, at the bottom and at the levels above.
+VIEW, VIEW_ABOVE = 256, 8
+#: Nodes whose neighbours a query looks at in one step.
+AT_ONCE = 4
 
 
 def _level_graph(points: np.ndarray) -> np.ndarray:
@@ -65,6 +68,16 @@ def _level_graph(points: np.ndarray) -> np.ndarray:
     return out
 
 
+def _risers(near: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Points that rise, in ascending order: each point rises or is a neighbour of one that does."""
+    known, out = np.zeros(len(near) + 1, bool), []
+    for point in order.tolist():
+        if not known[point]:
+            out.append(point)
+            known[near[point]] = True
+    return np.sort(np.array(out, np.int64))
+
+
 def build_graph(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Levels from the bottom up: the nodes of each, and their neighbours as node numbers."""
     norms = (vectors.astype(float) ** 2).sum(1)
@@ -74,12 +87,21 @@ def build_graph(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     nodes, levels = np.arange(len(vectors)), []
     while True:
         near = _level_graph(points[nodes])
-        full = np.full((len(vectors), near.shape[1]), -1, np.int32) if len(levels) else near
+        full = np.full((len(vectors), near.shape[1]), -1, np.int32)
         full[nodes] = np.where(near >= 0, nodes[near], -1)
         levels.append((nodes.astype(np.int32), full))
-        nodes = nodes[height[nodes] % np.uint64(THINNER ** len(levels)) == 0]
+        nodes = nodes[_risers(near, np.argsort(height[nodes]))]
         if len(nodes) < 2:
-            return levels
+            break
+    return [(nodes, _with_links(near, above)) for (nodes, near), (_, above) in zip(levels, levels[1:])] + levels[-1:]
+
+
+def _with_links(near: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Neighbours at one level, and those that risen nodes have at the next one, each once."""
+    risen = np.flatnonzero((above >= 0).any(1))
+    more = np.full_like(above, -1)
+    more[risen] = np.where((above[risen, :, None] == near[risen, None]).any(2), -1, above[risen])
+    return np.hstack([near, more])
 
 
 def walk(vectors: np.ndarray, near: np.ndarray, queries: np.ndarray, entry: np.ndarray, view: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,26 +114,39 @@ def walk(vectors: np.ndarray, near: np.ndarray, queries: np.ndarray, entry: np.n
     best[:, : entry.shape[1]] = entry[:, :view]
     score = np.where(best >= 0, np.einsum("qd,qkd->qk", queries, vectors[best]), -np.inf)
     open_ = best >= 0
-    active = np.arange(n_queries)
+    active, last = np.arange(n_queries), np.empty((n_queries, len(vectors)), np.int32)
+    at_once = min(AT_ONCE, view)
     while len(active):
-        choice = np.where(open_[active], score[active], -np.inf).argmax(1)
-        going = open_[active, choice]
-        active, choice = active[going], choice[going]
+        waiting = np.where(open_[active], score[active], -np.inf)
+        choice = np.argpartition(-waiting, at_once - 1, axis=1)[:, :at_once]
+        going = np.take_along_axis(waiting, choice, 1) > -np.inf
+        some = going.any(1)
+        active, choice, going = active[some], choice[some], going[some]
         if not len(active):
             break
-        open_[active, choice] = False
-        found = near[best[active, choice]].astype(np.int64)
-        fresh = ~seen[active[:, None], found]
-        seen[active[:, None], found] = True
-        new = np.where(fresh, np.einsum("qd,qkd->qk", queries[active], vectors[found]), -np.inf)
-        better = (new > score[active].min(1)[:, None]).any(1)
-        active_in, found, new = active[better], found[better], new[better]
-        nodes = np.concatenate([best[active_in], found], 1)
-        scores = np.concatenate([score[active_in], new], 1)
-        opens = np.concatenate([open_[active_in], new > -np.inf], 1)
+        open_[active[:, None], choice] = False
+        found = np.where(going[:, :, None], near[best[active[:, None], choice]], -1).reshape(len(active), -1)
+        row, at = np.nonzero(~seen[active[:, None], found])
+        node = found[row, at]
+        # Nodes that several of the chosen ones name count once.
+        last[active[row], node] = np.arange(len(row))
+        once = last[active[row], node] == np.arange(len(row))
+        row, node = row[once], node[once]
+        seen[active[row], node] = True
+        new = np.einsum("nd,nd->n", queries[active[row]], vectors[node])
+        better = new > score[active].min(1)[row]
+        row, node, new = row[better], node[better], new[better]
+        if not len(row):
+            continue
+        changed, first, count = np.unique(row, return_index=True, return_counts=True)
+        own, place = np.repeat(np.arange(len(changed)), count), np.arange(len(row)) - np.repeat(first, count)
+        active_in = active[changed]
+        nodes = np.hstack([best[active_in], np.full((len(changed), count.max()), -1)])
+        scores = np.hstack([score[active_in], np.full((len(changed), count.max()), -np.inf, score.dtype)])
+        opens = np.hstack([open_[active_in], np.zeros((len(changed), count.max()), bool)])
+        nodes[own, view + place], scores[own, view + place], opens[own, view + place] = node, new, True
         top = np.argpartition(-scores, view - 1, axis=1)[:, :view]
-        own = np.arange(len(active_in))[:, None]
-        best[active_in], score[active_in], open_[active_in] = nodes[own, top], scores[own, top], opens[own, top] & (scores[own, top] > -np.inf)
+        best[active_in], score[active_in], open_[active_in] = (np.take_along_axis(x, top, 1) for x in (nodes, scores, opens))
     return best, score
 
 
@@ -119,10 +154,8 @@ def search_graph(vectors: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]
     """Nodes near each query, -1 where there are fewer than ``view``."""
     entry = np.repeat(levels[-1][0][:1].astype(np.int64)[None], len(queries), 0)
     for _, near in levels[:0:-1]:
-        found, _ = walk(vectors, near, queries, entry, 8)
-        entry = np.where(found >= 0, found, entry[:, :1])[:, :4]
-        entry = np.sort(entry, 1)
-        entry = np.where(np.diff(entry, prepend=-1, axis=1) == 0, entry[:, :1], entry)[:, :1]
+        found, score = walk(vectors, near, queries, entry, VIEW_ABOVE)
+        entry = np.take_along_axis(found, np.argsort(-score, axis=1, kind="stable"), 1)
     found, score = walk(vectors, levels[0][1], queries, entry, view)
     return np.where(score > -np.inf, found, -1)
 
