@@ -35,11 +35,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class."""
-    classes = similar_texts.similar_classes(docs)
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    with_id = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    # Documents without an id can't be told apart; they stay.
-    return with_id.select(*docs.columns).union(docs.where("doc_id is null"))
+    return similar_texts.first_of_classes(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -267,3 +267,12 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert set(range(60)) <= ids
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == ids
+
+
+def test_pipeline_keeps_different_texts_under_one_id(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, b + " end"), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (None, c)], key=str)

@@ -96,6 +96,14 @@ def likely_pairs(left: np.ndarray, right: np.ndarray, least: dict[int, int]) ->
     return i, j
 
 
+def text_keys(words: Words) -> np.ndarray:
+    """A hash of all words of each text; 0 if it has none."""
+    full = np.flatnonzero(words.counts)
+    keys = np.zeros(len(words.counts), np.int64)
+    keys[full] = hash_runs(words.hashes, offsets_of(words.counts)[full], words.counts[full]).view(np.int64)
+    return keys
+
+
 def _sign(documents: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,9 +111,7 @@ def _sign(documents: DataFrame, size: int) -> DataFrame:
                 words = find_words(batch.column(0).slice(a, b - a))
                 grams, counts = text_grams(words, size)
                 full = np.flatnonzero(words.counts)
-                starts = offsets_of(words.counts)[full]
-                keys = np.zeros(len(counts), np.int64)
-                keys[full] = hash_runs(words.hashes, starts, words.counts[full]).view(np.int64)
+                keys = text_keys(words)
                 rows = np.zeros(len(counts), np.int64)
                 rows[full] = np.arange(len(full))
                 signed = signatures(grams, counts)
@@ -148,10 +154,7 @@ def _with_grams(documents: DataFrame, size: int) -> DataFrame:
                 part = batch.slice(a, b - a)
                 words = find_words(part.column(0))
                 grams, counts = text_grams(words, size)
-                full = np.flatnonzero(words.counts)
-                keys = np.zeros(len(counts), np.int64)
-                keys[full] = hash_runs(words.hashes, offsets_of(words.counts)[full], words.counts[full]).view(np.int64)
-                rows = np.flatnonzero((keys == part.column(1).to_numpy()) & (counts > 0))
+                rows = np.flatnonzero((text_keys(words) == part.column(1).to_numpy()) & (counts > 0))
                 bounds = offsets_of(counts)
                 sets = [np.unique(grams[bounds[i] : bounds[i + 1]]).tobytes() for i in rows]
                 columns = [column.take(pa.array(rows)) for column in part.columns[1:]]
@@ -201,15 +204,8 @@ def compare_block(table: pa.Table, threshold: float, least: dict[int, int]) -> p
     return pa.table({"text_key": keys, "root": tops, "n_links": links})
 
 
-def similar_classes(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-5) -> DataFrame:
-    """Class and number of links of each document: (doc_id, class_id, n_links).
-
-    A link is another document whose n-grams have a similarity of at least
-    ``threshold``; copies count each.  Documents that links tie together are a
-    class, named by its smallest ``doc_id``.  Words are parted by white space
-    and unchanged.  A document without words (a null text, too) has no links
-    and is a class of its own.
-    """
+def _classify(documents: DataFrame, threshold: float, size: int, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Text key of each document, and class (``component``), smallest id, copies and links of each text."""
     spark = documents.sparkSession
     folder = run_folder(spark, "similar_texts")
     _sign(documents, size).write.parquet(f"{folder}/signed")
@@ -238,9 +234,48 @@ def similar_classes(documents: DataFrame, threshold: float = 0.8, size: int = 5,
     links = compared.groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
     tied = compared.where("root < text_key").select(F.col("root").alias("a"), F.col("text_key").alias("b")).distinct()
     owner = connected_components(tied, texts.select(F.col("text_key").alias("node"))).withColumnRenamed("node", "text_key")
-    ranked = owner.join(texts.select("text_key", "doc_id", "copies"), "text_key").join(links, "text_key", "left")
+    return signed, owner.join(texts.select("text_key", "doc_id", "copies"), "text_key").join(links, "text_key", "left")
+
+
+def similar_classes(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-5) -> DataFrame:
+    """Class and number of links of each document: (doc_id, class_id, n_links).
+
+    A link is another document whose n-grams have a similarity of at least
+    ``threshold``; copies count each.  Documents that links tie together are a
+    class, named by its smallest ``doc_id``.  Words are parted by white space
+    and unchanged.  A document without words (a null text, too) has no links
+    and is a class of its own.
+    """
+    signed, ranked = _classify(documents, threshold, size, tolerance)
     first = ranked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     result = ranked.join(first, "component").select("text_key", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "text_key").join(result, "text_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def first_of_classes(documents: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-5) -> DataFrame:
+    """One document of each class of ``similar_classes``: that with the smallest id.
+
+    Different texts under one id are told apart.  Documents without words stay,
+    each id once, and so do all documents without an id.
+    """
+    signed, ranked = _classify(documents, threshold, size, tolerance)
+    first = F.min(F.struct("doc_id", "text_key")).alias("first")
+    kept = ranked.where("doc_id is not null").groupBy("component").agg(first).select("first.*")
+    kept = kept.union(signed.where("text_key is null and doc_id is not null").select("doc_id", "text_key").distinct())
+    kept = kept.select(F.col("doc_id").alias("_first_id"), F.col("text_key").alias("_first_key"))
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in column_steps(batch.column(0)):
+                part = batch.slice(a, b - a)
+                words = find_words(part.column(0))
+                keys = pa.array(text_keys(words), mask=words.counts == 0)
+                yield pa.RecordBatch.from_arrays([keys, *part.columns], names=["_key", *part.schema.names])
+
+    named = documents.where("doc_id is not null").select("text", *(c for c in documents.columns if c != "text"))
+    kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in named.schema.fields)
+    same = (F.col("doc_id").cast("long") == F.col("_first_id")) & F.col("_key").eqNullSafe(F.col("_first_key"))
+    found = named.mapInArrow(key, f"_key long{kinds}").join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return found.select(*documents.columns).union(documents.where("doc_id is null"))
