@@ -15,8 +15,8 @@ from tidewell.llm import language, packing, passages, similar_texts, toxicity
 from tidewell.llm.jobs import tokenizer_file
 from tidewell.session import read_table, run_folder
 
-#: A text of which no language knows this share of n-grams is none.
-LEAST_LANGUAGE = 0.2
+#: A text of which no language knows this share of n-grams is none, if it has enough n-grams to judge.
+LEAST_LANGUAGE, ENOUGH_GRAMS = 0.2, 30
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,9 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those in no language that the corpus has."""
+    """Drop documents without a letter and those in no language that the corpus has.
+
+    A text of a few words can miss a language's common n-grams by chance, so it stays.
+    """
     named = language.identify_language(docs.select(F.col("text").alias("_text"), F.struct(*docs.columns).alias("_row"), "text"), language.fit_languages(docs))
-    return named.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE)).select("_row.*")
+    spoken = (F.col("score") >= LEAST_LANGUAGE) | (F.col("n_grams") < ENOUGH_GRAMS)
+    return named.where((F.col("lang_pred") != "und") & spoken).select("_row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -276,3 +276,12 @@ def test_pipeline_keeps_different_texts_under_one_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (None, c)], key=str)
+
+
+def test_pipeline_keeps_short_texts_with_a_letter(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 60), "xx") for i in range(40)]
+    rows += [(100, "A.", "xx"), (101, "Quz vowy.", "xx"), (102, "12 !!", None), (103, sentence(rng, 60, "qrstuvwxyz"), None), (104, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()}
+    assert kept == {*range(40), 100, 101}

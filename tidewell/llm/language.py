@@ -69,8 +69,8 @@ class LanguageModel:
     shares: np.ndarray
     slices: list[np.ndarray]
 
-    def known(self, column: pa.Array) -> np.ndarray:
-        """Per text and language, the share of n-grams that the language contains."""
+    def known(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and language, the share of n-grams that the language contains; and the n-grams per text."""
         grams, counts = text_grams(column)
         places = _places(grams)
         out = np.zeros((len(counts), len(self.languages)))
@@ -87,7 +87,7 @@ class LanguageModel:
                 hits = np.add.reduceat((found & one) != 0, (ends - counts)[full], dtype=np.int64) if full.any() else 0
                 n = counts[full]
                 out[full, k * width + bit] = np.clip((hits - n * false) / (n * max(1 - false, 1e-9)), 0, 1)
-        return out
+        return out, counts
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -135,13 +135,14 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def identify_language(df: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``text`` by ``lang_pred`` and ``score``, the share of n-grams that the language contains.
+    """Replace ``text`` by ``lang_pred``, ``score`` and ``n_grams``.
 
+    The score is the share of the text's n-grams that the language contains.
     A null text and one without a letter are ``und`` with score 0, and so is
     every text if no language was learned.  Of equal languages, the more
     frequent one is taken.
     """
-    rest = [c for c in df.columns if c not in ("text", "lang_pred", "score")]
+    rest = [c for c in df.columns if c not in ("text", "lang_pred", "score", "n_grams")]
     # Shares of languages decide nothing but ties.
     nudge = model.shares * 1e-9
 
@@ -150,18 +151,19 @@ def identify_language(df: DataFrame, model: LanguageModel) -> DataFrame:
             for a, b in column_steps(batch.column(0)):
                 part = batch.slice(a, b - a)
                 if model.languages:
-                    known = model.known(part.column(0))
+                    known, counts = model.known(part.column(0))
                     best = (known + nudge).argmax(1)
                     lettered = part.column(1).to_numpy(zero_copy_only=False)
                     names = [model.languages[k] if ok else "und" for k, ok in zip(best, lettered)]
                     scores = np.where(lettered, known[np.arange(len(best)), best], 0.0)
                 else:
-                    names, scores = ["und"] * len(part), np.zeros(len(part))
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(scores), *part.columns[2:]], names=["lang_pred", "score", *rest])
+                    names, scores, counts = ["und"] * len(part), np.zeros(len(part)), text_grams(part.column(0))[1]
+                found = [pa.array(names, pa.string()), pa.array(scores), pa.array(counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*found, *part.columns[2:]], names=["lang_pred", "score", "n_grams", *rest])
 
     picked = df.select("text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered"), *rest)
     kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in picked.schema.fields[2:])
-    return picked.mapInArrow(run, f"lang_pred string, score double{kinds}")
+    return picked.mapInArrow(run, f"lang_pred string, score double, n_grams long{kinds}")
 
 
 def predicted_languages(documents: DataFrame) -> DataFrame:
