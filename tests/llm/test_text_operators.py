@@ -164,6 +164,15 @@ def test_fingerprints_compare_with_the_edited_text(docs, texts):
     assert all(len(p) == 1 for p in prints.values())
 
 
+@pytest.mark.parametrize("first", ["\u4e00", "\u3041", "\u0e01"])
+def test_fingerprints_of_scripts_without_blanks(first):
+    rng = random.Random(3)
+    text, other = ("".join(chr(ord(first) + rng.randrange(40)) for _ in range(400)) for _ in range(2))
+    own, edited, strange = fingerprints.fingerprints([text, text[:300] + other[:100], other])
+    near, far = (fingerprints.likeness(own[None], x[None])[0] for x in (edited, strange))
+    assert near > 0.2 and far < 0.1
+
+
 def test_archived_pages_come_back(spark):
     html = ["<p>one</p>", "<p>two</p>", None, "", "é" * 4000]
     urls = ["http://a.example.com/x", "https://user@B.example.com:8080/?q=1 2", None, "not a url", "http://a.example.com/x"]

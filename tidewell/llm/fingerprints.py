@@ -5,6 +5,9 @@ often as it stands there.  For each of many hash functions, the least of them
 are selected, put back into text order and hashed together.  Two texts agree in
 such a value if they share these runs in the same order; the share of equal
 values is their likeness.
+
+Scripts without blanks between words (Chinese, Japanese, Thai and others) count
+each character as a word.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,18 @@ from tidewell.llm.words import find_words
 #: Words of a run, values of a fingerprint.
 RUN, VALUES = 3, 64
 _FACTORS = random_words(53, VALUES)
+#: Characters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
+def _spaced(text: str) -> str:
+    """The text with blanks around each character of a script that has none between words."""
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
 
 
 def fingerprints(texts: list[str], run: int = RUN) -> np.ndarray:
     """A row of 16-bit values for each text; texts without words have zeros."""
-    words = find_words(pa.array(texts, pa.large_string()))
+    words = find_words(pa.array([_spaced(t) for t in texts], pa.large_string()))
     grams, counts = text_grams(words, run)
     out = np.zeros((len(texts), VALUES), "<u2")
     full = np.flatnonzero(counts)
