@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.llm import bpe, fingerprints, graph_search, language, packing, passages, similar_texts, toxicity, web_archive
+from tidewell.llm import bpe, contamination, fingerprints, graph_search, language, packing, passages, similar_texts, toxicity, web_archive, whitening
 from tidewell.llm import training_order as order
 from tidewell.session import read_table
 
@@ -65,3 +65,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their first eight principal components, whitened."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in the benchmark, and in which items."""
+    return contamination.contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
