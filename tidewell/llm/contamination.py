@@ -48,20 +48,25 @@ def words_of(text: Column) -> Column:
     return F.transform(runs, lower_ascii)
 
 
-def fingerprints(words: Column, size: Column | int) -> Column:
-    """For each window of ``size`` words, the smallest hash of its n-grams of half that size."""
-    size = F.lit(size) if isinstance(size, int) else size
-    gram = F.ceil(size / 2).cast("int")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+def _over_runs(values: Column, length: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over each run of ``length`` values, by joining shorter runs that may overlap."""
+
+    def longer(step: int) -> Callable[[Column], Column]:
+        return lambda v: F.zip_with(F.slice(v, 1, F.size(v) - step), F.slice(v, step + 1, F.size(v)), combine)
 
-    def grams(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(h) - gram + 1), lambda i: F.xxhash64(F.slice(h, i, gram)))
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = _let(values, longer(step))
+        done += step
+    return values
 
-    def smallest(g: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(g) - size + gram + 1), lambda i: F.array_min(F.slice(g, i, size - gram + 1)))
 
-    none = F.array().cast("array<bigint>")
-    return F.when(F.size(words) >= size, _let(hashes, lambda h: _let(grams(h), smallest))).otherwise(none)
+def fingerprints(words: Column, size: int) -> Column:
+    """For each window of ``size`` words, the smallest hash of its n-grams of half that size."""
+    gram = -(-size // 2)
+    grams = _over_runs(F.transform(words, lambda w: F.xxhash64(w)), gram, lambda a, b: F.xxhash64(a, b))
+    return F.when(F.size(words) >= size, _over_runs(grams, size - gram + 1, lambda a, b: F.least(a, b))).otherwise(F.array().cast("array<bigint>"))
 
 
 def _runs(words: Column, size: int) -> Column:
@@ -83,8 +88,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     size = F.least(F.lit(window), F.size("words"))
-    # The explode keeps Spark from working out the fingerprints once for each use.
-    marked = items.withColumn("size", size).select("item_id", "words", "size", F.posexplode(fingerprints(F.col("words"), F.col("size"))).alias("at", "mark"))
+    marks = F.coalesce(*[F.when(size == n, fingerprints(F.col("words"), n)) for n in range(1, window + 1)])
+    marked = items.select("item_id", "words", size.alias("size"), F.posexplode(marks).alias("at", "mark"))
     text = F.array_join(F.slice("words", F.col("at") + 1, F.col("size")), " ")
     return marked.groupBy(text.alias("window"), "size", "mark").agg(F.collect_set("item_id").alias("items"))
 
