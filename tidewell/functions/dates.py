@@ -30,3 +30,9 @@ def parse_date_text(c: Column | str) -> Column:
     # Each stage only evaluates the next once the previous one holds, so
     # the casts and make_date never see malformed input.
     return F.when(valid, F.when(month_ok, F.when(day_ok, F.make_date(year, month, day))))
+
+
+def seconds_of(timestamp: str) -> Column:
+    """Seconds from 1970 to a time without a zone, whatever the session's zone."""
+    day = F.datediff(F.col(timestamp).cast("date"), F.lit("1970-01-01").cast("date"))
+    return day * 86400.0 + F.hour(timestamp) * 3600 + F.minute(timestamp) * 60 + F.extract(F.lit("SECOND"), F.col(timestamp)).cast("double")

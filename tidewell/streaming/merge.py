@@ -1,87 +1,44 @@
-"""Keyed upserts applied batch by batch to a versioned, bucketed target table.
+"""Tables that are built batch by batch.
 
-Rows live in buckets by a hash of their key.  Merging batch n reads and
-rewrites only the buckets that its keys fall into; version n lists those new
-files beside the untouched ones of version n - 1.  The list is appended as one
-file after the rows are written, so a version is either complete or absent,
-and applying a batch again changes nothing.  The winner of a key is chosen by
-a total order on the rows themselves, so the final table does not depend on
-how the input was cut into batches.
+Each batch is written once, to a folder of its own; a batch whose folder is
+complete is skipped.  A reader finds the present state from the rows of all
+batches, so nothing that is stored ever changes, and a batch that was cut off
+half-way and written again does no harm.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from tidewell.operators.cleaning import dedup_latest
 from tidewell.sources.files import path_exists
 
-#: Buckets of a new table.  One task merges a bucket, so give large tables more.
-BUCKETS = 32
-_LIST_SCHEMA = "version int, buckets int, bucket int, folder string"
 
+def store_batch(table: str, number: int, batch: DataFrame) -> bool:
+    """Write batch ``number`` of ``table``; False if it is there already."""
+    folder = f"{table}/batch={number}"
+    if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+        return False
+    batch.write.mode("append").parquet(folder)
+    return True
 
-def bucket_folders(spark: SparkSession, target: str, version: int) -> tuple[int, dict[int, str]] | None:
-    """Number of buckets and the folder of each filled one, or None if ``version`` is absent."""
-    if not path_exists(spark, f"{target}/versions"):
-        return None
-    listed = spark.read.schema(_LIST_SCHEMA).parquet(f"{target}/versions").where(F.col("version") == version).collect()
-    if not listed:
-        return None
-    return listed[0].buckets, {r.bucket: r.folder for r in listed if r.bucket is not None}
 
+def upsert_batch(table: str, number: int, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> bool:
+    """Store the last row of each key in ``batch``, by ``order_by``."""
+    return store_batch(table, number, dedup_latest(batch, keys, order_by))
 
-def read_version(spark: SparkSession, target: str, version: int, schema: StructType) -> DataFrame:
-    """The rows of one version of ``target``."""
-    found = bucket_folders(spark, target, version)
-    if found is None:
-        raise ValueError(f"version {version} of {target} is missing")
-    return _read(spark, list(found[1].values()), schema)
 
+def latest_rows(spark: SparkSession, table: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The last row of each key over all batches of ``table``, by ``order_by``."""
+    return dedup_latest(spark.read.parquet(table).drop("batch"), keys, order_by)
 
-def _read(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int,
-                keys: Sequence[str], order_by: Sequence[str], buckets: int = BUCKETS) -> None:
-    """Upsert ``batch`` into version ``version - 1`` of ``target``, which makes version ``version``.
-
-    ``buckets`` counts for a new table only.  Nothing happens if the version
-    is there already; a missing one before it is an error, because going on
-    without it would lose its rows.
-    """
-    if bucket_folders(spark, target, version) is not None:
-        return
-    folders: dict[int, str] = {}
-    if version > 0:
-        found = bucket_folders(spark, target, version - 1)
-        if found is None:
-            raise ValueError(f"version {version - 1} of {target} is missing")
-        buckets, folders = found
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    # Repeats inside the batch are folded first, so a hot key reaches its bucket as one row per task.
-    latest = dedup_latest(batch, keys, order_by)
-    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-    stored = _read(spark, [folders[b] for b in touched if b in folders], batch.schema)
-    rows = stored.unionByName(latest).withColumn("_bucket", bucket)
-    merged = dedup_latest(rows.repartition("_bucket"), ["_bucket", *keys], order_by)
-    data = f"{target}/data/{uuid.uuid4().hex}"
-    merged.write.partitionBy("_bucket").parquet(data)
-    folders |= {b: f"{data}/_bucket={b}" for b in touched}
-    listed = [(version, buckets, b, folder) for b, folder in folders.items()] or [(version, buckets, None, None)]
-    spark.createDataFrame(listed, _LIST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/versions")
-
-
-def apply_batches(spark: SparkSession, target: str, batches: list[DataFrame], keys: Sequence[str],
-                  order_by: Sequence[str], replay_last: bool = True, buckets: int = BUCKETS) -> DataFrame:
-    """Merge every batch in order; optionally re-apply the last one as a restart would."""
-    for i, b in enumerate(batches):
-        merge_batch(spark, target, b, i, keys, order_by, buckets)
-    if replay_last:
-        merge_batch(spark, target, batches[-1], len(batches) - 1, keys, order_by, buckets)
-    return read_version(spark, target, len(batches) - 1, batches[-1].schema)
+def number_ranges(df: DataFrame, number: str, batches: int) -> list[DataFrame]:
+    """``df`` in ``batches`` parts by ascending ranges of the integer column ``number``."""
+    ends = df.agg(F.min(number), F.max(number)).first()
+    low, high = int(ends[0] or 0), int(ends[1] or 0)
+    step = (high - low) // batches + 1
+    at = F.floor((F.col(number) - low) / step)
+    return [df.where(at == k) for k in range(batches)]
