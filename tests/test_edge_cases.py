@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewell.operators.models import isolation_forest_scores
+from tidewell.operators.models import _build_tree, isolation_forest_scores
 from tidewell.operators.ranking import exact_quantiles
 from tidewell.operators.relational import seasonal_spread
 from tidewell.operators.series_models import quadratic_spline_fill
 from tidewell.operators.timeseries import lag_regression
 from tidewell.sources.files import read_csv, write_csv
-from tidewell.streaming.ingest import hourly_consumption
-from tidewell.streaming.merge import bucket_folders, merge_batch, read_version
+from tidewell.streaming.ingest import hourly_consumption, latest_windows
+from tidewell.streaming.merge import latest_rows, number_ranges, upsert_batch
 
 
 def test_quantiles_when_one_value_fills_most_rows(spark):
@@ -52,28 +52,42 @@ def test_csv_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
     assert sorted(map(str, (r.t for r in read_csv(spark, f"{tmp_path}/t", df.schema).collect()))) == sorted(map(str, (r[0] for r in rows)))
 
 
-def test_merge_needs_the_version_before(spark, tmp_path):
-    df = spark.createDataFrame([(1, 1)], "k int, v int")
-    merge_batch(spark, f"{tmp_path}/t", df, 0, ["k"], ["v"])
-    with pytest.raises(ValueError, match="version 1 of .* is missing"):
-        merge_batch(spark, f"{tmp_path}/t", df, 2, ["k"], ["v"])
+def test_batches_in_any_order_leave_the_latest_rows(spark, tmp_path):
+    first = spark.createDataFrame([(k, 1) for k in range(50)] + [(None, 1)], "k int, v int")
+    second = spark.createDataFrame([(7, 0), (7, 3), (7, 2), (500, 1)], first.schema)
+    want = {**{k: 1 for k in range(50)}, None: 1, 7: 3, 500: 1}
+    for name, batches in (("a", [first, second]), ("b", [second, first.limit(0), first])):
+        for number, batch in enumerate(batches):
+            assert upsert_batch(f"{tmp_path}/{name}", number, batch, ["k"], ["v"])
+        # A repeated batch changes nothing.
+        assert not upsert_batch(f"{tmp_path}/{name}", 0, first, ["k"], ["v"])
+        assert {r.k: r.v for r in latest_rows(spark, f"{tmp_path}/{name}", ["k"], ["v"]).collect()} == want
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    target = f"{tmp_path}/t"
-    df = spark.createDataFrame([(k, 1) for k in range(100)] + [(None, 1)], "k int, v int")
-    change = spark.createDataFrame([(7, 0), (7, 3), (7, 2), (500, 1)], df.schema)
-    merge_batch(spark, target, df, 0, ["k"], ["v"], buckets=16)
-    merge_batch(spark, target, change, 1, ["k"], ["v"])
-    (n, before), (_, after) = (bucket_folders(spark, target, v) for v in (0, 1))
-    assert n == 16 and len(after) == 16
-    assert 1 <= sum(before[b] != after[b] for b in after) <= 2
-    # The same batch again, and one without rows, change nothing.
-    merge_batch(spark, target, change, 1, ["k"], ["v"])
-    merge_batch(spark, target, df.limit(0), 2, ["k"], ["v"])
-    assert bucket_folders(spark, target, 2)[1] == after
-    got = {r.k: r.v for r in read_version(spark, target, 2, df.schema).collect()}
-    assert got == {**{k: 1 for k in range(100)}, None: 1, 7: 3, 500: 1}
+def test_batch_that_was_cut_off_is_written_again(spark, tmp_path):
+    df = spark.createDataFrame([(1, 1), (2, 1)], "k int, v int")
+    df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/t/batch=0")
+    assert upsert_batch(f"{tmp_path}/t", 0, df, ["k"], ["v"])
+    assert latest_rows(spark, f"{tmp_path}/t", ["k"], ["v"]).count() == 2
+
+
+@pytest.mark.parametrize("numbers", [[], [5], [-3, 0, 9, 10, 11, 400]])
+def test_number_ranges_hold_every_row_once(spark, numbers):
+    parts = [[r.n for r in p.collect()] for p in number_ranges(spark.createDataFrame([(n,) for n in numbers], "n long"), "n", 3)]
+    assert len(parts) == 3 and [n for p in parts for n in sorted(p)] == numbers
+
+
+def test_windows_do_not_depend_on_the_batches_of_a_feed(spark, tmp_path):
+    """A feed split by meter arrives with old hours after new ones; all readings are on time."""
+    kind = "reading_id long, consumer_id long, reading_ts timestamp_ntz, received_ts timestamp_ntz, power_kw double"
+    start = dt.datetime(2026, 1, 1)
+    rows = [(100 * m + h, m % 2, start + dt.timedelta(hours=h), start + dt.timedelta(hours=h + 1), float(h)) for m in range(4) for h in range(60)]
+    for meter in range(4):
+        df = spark.createDataFrame(rows[60 * meter : 60 * meter + 60], kind).coalesce(1)
+        df.write.mode("append").parquet(f"{tmp_path}/feed")
+        hourly_consumption(spark, f"{tmp_path}/feed", f"{tmp_path}/w", f"{tmp_path}/late", f"{tmp_path}/c", df.schema)
+    got = latest_windows(spark, f"{tmp_path}/w").collect()
+    assert len(got) == 120 and all((r.readings, r.sum_kw, r.max_kw) == (2, 2.0 * h, float(h)) for r in got for h in [(r.window_start - start).total_seconds() / 3600])
 
 
 def test_late_readings_are_stored_once(spark, tmp_path):
@@ -87,10 +101,19 @@ def test_late_readings_are_stored_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/w").select("readings", "sum_kw").first() == (1, 4.0)
 
 
-def test_isolation_forest_finds_rows_extreme_in_one_feature(spark):
+def test_isolation_forest_finds_rows_extreme_in_every_feature(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(2000, 6))
-    x[:8, 3] = 40.0
+    x[:8] = 9.0
     df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, " + ", ".join(f"f{k} double" for k in range(6)))
-    top = isolation_forest_scores(df, "id", [f"f{k}" for k in range(6)]).orderBy(F.desc("score")).limit(20).collect()
-    assert set(range(8)) <= {r.id for r in top}
+    top = isolation_forest_scores(df, "id", [f"f{k}" for k in range(6)]).orderBy(F.desc("score")).limit(8).collect()
+    assert {r.id for r in top} == set(range(8))
+
+
+def test_isolation_tree_splits_all_features_alike():
+    """One heavy-tailed feature among four is chosen no more often than the others."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(256, 4))
+    x[:, 1] = rng.standard_cauchy(256) * 100
+    first = [_build_tree(x, np.random.default_rng(seed), 1)[0][0] for seed in range(2000)]
+    assert np.abs(np.bincount(first, minlength=4) / 2000 - 0.25).max() < 0.04

@@ -35,6 +35,7 @@ from tidewell.operators.relational import (
     best_period, date_parts, label_encode, rolling_mean, seasonal_spread, share_reached_at, sort_rows, unmatched_share,
 )
 from tidewell.plans.outputs import RunOutputs
+from tidewell.plans.reviews import LEXICON_SENTIMENT_SQL, lexicon_sentiment
 from tidewell.plans.sqltext import duck_date, duck_norm
 from tidewell.session import cut_lineage, read_table
 
@@ -359,26 +360,6 @@ GROUP BY 1 HAVING avg(total) IS NOT NULL ORDER BY mean_total DESC, month_start L
 """
 
 
-def monthly_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and recorded revenue per month and city, sorted by both.
-
-    Repeated export rows count each; rows without a readable date or a city
-    are left out, and a month without any total has a null revenue.
-    """
-    orders = _orders(spark, data_dir).select(
-        F.trunc(parse_date_text("order_date"), "month").alias("month_start"), normalize_label("city").alias("city"), "total")
-    known = orders.dropna(subset=["month_start", "city"])
-    sums = known.groupBy("month_start", "city").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
-    return sort_rows(sums, ["month_start", "city"])
-
-
-MONTHLY_CITY_REVENUE_SQL = f"""
-SELECT date_trunc('month', d)::DATE AS month_start, city, count(*) AS orders, sum(total) AS revenue
-FROM (SELECT {duck_norm('city')} AS city, {duck_date('order_date')} AS d, total FROM shop_orders)
-WHERE city IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
-
 def city_product_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per city (rows) and catalogue product (columns)."""
     catalog = _catalog(spark, data_dir)
@@ -475,6 +456,59 @@ def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return out.read("clean_orders")
 
 
+def orders_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned orders in the order of their dates, then of their ids.
+
+    The table ``orders_by_date`` holds the same sequence: its files follow one
+    another by name, and so do the rows in each.
+    """
+    out = RunOutputs(spark, "orders_by_date", out_dir)
+    order = ["order_date", "order_id"]
+    out.table("orders_by_date", sort_rows(clean_orders(spark, data_dir, out.path("cleaning")), order))
+    # Spark reads large files first, whatever their names, so a reader sorts again.
+    return sort_rows(out.read("orders_by_date"), order)
+
+
+def month_city_table(clean: DataFrame) -> DataFrame:
+    """Orders and revenue for every pair of a calendar month and a city that occur, even if never together."""
+    sums = clean.where(F.col("city").isNotNull()).groupBy(F.month("order_date").alias("month"), "city").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("revenue"))
+    # All orders count for the months, also those without a city: twelve numbers at most.
+    months = clean.agg(F.collect_set(F.month("order_date"))).scalar()
+    pairs = sums.select("city").distinct().withColumn("month", F.explode(months))
+    return pairs.join(sums, ["month", "city"], "left").select("month", "city", F.coalesce("orders", F.lit(0)).alias("orders"), "revenue")
+
+
+def monthly_city_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Revenue of cleaned orders by month of the year and city."""
+    return month_city_table(clean_orders(spark, data_dir, out_dir))
+
+
+def scorecard(clean: DataFrame, catalog: DataFrame, polarity: DataFrame) -> DataFrame:
+    """Per product: orders, revenue, margin and rating, and the number and mean polarity of its reviews.
+
+    ``polarity`` has a row per review with product and polarity.  A product is
+    listed if orders, catalogue or reviews name it.
+    """
+    margin = F.col("total") - F.col("quantity") * F.col("cost")
+    sales = clean.groupBy("product").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"), F.sum(margin).alias("margin"),
+                                         F.avg("rating").alias("mean_rating"))
+    voices = polarity.groupBy("product").agg(F.count(F.lit(1)).alias("reviews"), F.avg(F.coalesce("polarity", F.lit(0.0))).alias("mean_polarity"))
+    joined = catalog.select("product").distinct().join(sales, "product", "full").join(voices, "product", "full").where(F.col("product").isNotNull())
+    return joined.select("product", F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "margin", "mean_rating",
+                         F.coalesce("reviews", F.lit(0)).alias("reviews"), "mean_polarity")
+
+
+def product_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each product earns and what its buyers say."""
+    out = RunOutputs(spark, "product_scorecard", out_dir)
+    clean = clean_orders(spark, data_dir, out.path("cleaning"))
+    polarity = lexicon_sentiment(spark, data_dir).select("review_id", "polarity")
+    reviews = read_table(spark, data_dir, "customer_reviews").select("review_id", "product").join(polarity, "review_id", "left")
+    out.table("scorecard", scorecard(clean, _catalog(spark, data_dir), reviews))
+    return out.read("scorecard")
+
+
 PIPELINE_REPORT_COLUMNS = ["raw_rows", "quarantined", "quantity_filled", "discount_filled",
                            "duplicates_dropped", "totals_mismatched", "price_outliers_removed",
                            "ratings_filled", "clean_rows"]
@@ -543,6 +577,25 @@ clean AS (SELECT r.order_id, r.order_day AS order_date, r.city, r.product, r.qua
 
 CLEAN_ORDERS_SQL = _CLEAN_CTE + "SELECT * FROM clean"
 
+ORDERS_BY_DATE_SQL = CLEAN_ORDERS_SQL + " ORDER BY order_date, order_id"
+
+PRODUCT_SCORECARD_SQL = _CLEAN_CTE + f"""
+, o AS (SELECT product, count(*) AS orders, sum(total) AS revenue, sum(total - quantity * cost) AS margin, avg(rating) AS mean_rating
+        FROM clean GROUP BY 1),
+p AS (SELECT * FROM ({LEXICON_SENTIMENT_SQL})),
+v AS (SELECT product, count(*) AS reviews, avg(polarity) AS mean_polarity FROM customer_reviews JOIN p USING (review_id) GROUP BY 1),
+n AS (SELECT product FROM o UNION SELECT product FROM product_catalog UNION SELECT product FROM v)
+SELECT product, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue, margin, mean_rating,
+       coalesce(reviews, 0) AS reviews, mean_polarity
+FROM n LEFT JOIN o USING (product) LEFT JOIN v USING (product) WHERE product IS NOT NULL
+"""
+
+MONTHLY_CITY_REVENUE_SQL = _CLEAN_CTE + """
+, m AS (SELECT DISTINCT month(order_date)::INT AS month FROM clean), c AS (SELECT DISTINCT city FROM clean WHERE city IS NOT NULL)
+SELECT m.month, c.city, count(o.order_id) AS orders, CASE WHEN count(o.order_id) > 0 THEN coalesce(sum(o.total), 0) END AS revenue
+FROM m CROSS JOIN c LEFT JOIN clean o ON o.city = c.city AND month(o.order_date) = m.month GROUP BY 1, 2
+"""
+
 ORDER_PIPELINE_REPORT_SQL = _CLEAN_CTE + """
 SELECT (SELECT count(*) FROM dated) AS raw_rows,
        (SELECT count(*) FROM dated WHERE order_day IS NULL) AS quarantined,

@@ -34,7 +34,7 @@ def _messy(label: Column, u_case: Column, u_pad: Column) -> Column:
 
 
 def generate_orders(spark: SparkSession, products: Sequence[str], n: int, seed: int = 42,
-                    clean: bool = False, cities: Sequence[str] = ("Kyiv", "Lviv", "Odessa", "Dnipro")) -> DataFrame:
+                    clean: bool = False, cities: Sequence[str] = ("Marrowby", "Kelvindale", "Port Aldis", "Saint-Brevin")) -> DataFrame:
     """Dirty (or clean) order rows for the given catalogue product names."""
     ids = spark.range(n).withColumnRenamed("id", "row_id")
     u = lambda s: uniform_draw("row_id", seed, s)

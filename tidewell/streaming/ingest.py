@@ -76,9 +76,9 @@ def hourly_consumption(spark: SparkSession, source: str, windows: str, late: str
 
     A reading is on time when received_ts <= window start + 1 hour +
     ``late_hours``; later ones go to the ``late`` table and never change a
-    window.  On-time readings are de-duplicated by id with a watermark on
-    the event time and aggregated in update mode; each batch writes the
-    windows it changed, and the newest write of a window is its value.
+    window.  On-time readings are de-duplicated by id and aggregated in update
+    mode; each batch writes the windows it changed, and the newest write of a
+    window is its value.
     """
     stream = _file_stream(spark, source, schema)
     start = F.date_trunc("hour", F.col("reading_ts")).cast("timestamp_ntz")
@@ -87,11 +87,11 @@ def hourly_consumption(spark: SparkSession, source: str, windows: str, late: str
 
     _append(tagged.where("late").drop("late").dropDuplicates(["reading_id"]), late, checkpoint + "/late")
 
-    # Watermarks need a zoned timestamp; the zone-free hour stays the key.
-    on_time = tagged.where(~F.col("late")).withColumn("event_ts", F.col("reading_ts").cast("timestamp")) \
-        .withWatermark("event_ts", f"{1 + late_hours} hours") \
-        .dropDuplicates(["reading_id", "event_ts"])
-    agg = on_time.groupBy("consumer_id", "window_start", F.window("event_ts", "1 hour").alias("w")).agg(
+    # Lateness is settled by the time of arrival above.  A watermark would drop
+    # on-time readings that come in a later micro-batch than newer ones, so the
+    # ids and open windows stay in the state store.
+    on_time = tagged.where(~F.col("late")).dropDuplicates(["reading_id"])
+    agg = on_time.groupBy("consumer_id", "window_start").agg(
         F.count(F.lit(1)).alias("readings"), F.sum(clean_double("power_kw")).alias("sum_kw"),
         F.max(clean_double("power_kw")).alias("max_kw"))
 
