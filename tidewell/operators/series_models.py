@@ -141,6 +141,68 @@ def arima_frame(keys: list[str], p: int = 5, steps: int = 10):
     return fn
 
 
+# --------------------------------------------------------------------------
+# Replaying forecasts over the past
+# --------------------------------------------------------------------------
+
+class RunningFit:
+    """Least squares over a growing number of rows.
+
+    Only the triangular factor of all rows so far is kept, so more rows cost
+    their own number and the fit is as exact as one from scratch.
+    """
+
+    def __init__(self, terms: int):
+        self.factor = np.zeros((0, terms + 1))
+
+    def add(self, x: np.ndarray, y: np.ndarray) -> None:
+        self.factor = np.linalg.qr(np.vstack([self.factor, np.column_stack([x, y])]), mode="r")
+
+    def coefficients(self) -> np.ndarray:
+        return np.linalg.pinv(self.factor[:, :-1]) @ self.factor[:, -1]
+
+
+def replay_forecasts(v: np.ndarray, p: int = 5, block: int = 10, history: int = 28) -> dict[str, np.ndarray]:
+    """Errors of three forecasts of each block of days, made from all days before it.
+
+    Blocks are counted back from the end and have ``history`` days before them
+    at least.  Returns an array (blocks, days) per method: ``arima`` is
+    ARIMA(p, 1, 0), ``lag`` a line from one day to the next, ``last_week``
+    the value of seven days earlier.  A constant past has no line.
+    """
+    steps, arima, lag = np.diff(v), RunningFit(p), RunningFit(2)
+    errors: dict[str, list[np.ndarray]] = {"arima": [], "lag": [], "last_week": []}
+    done = 0
+    for start in range(len(v) - (len(v) - history) // block * block, len(v), block):
+        new = np.arange(max(done, p + 1), start)
+        arima.add(np.column_stack([steps[new - 1 - k] for k in range(1, p + 1)]), steps[new - 1])
+        new = np.arange(max(done, 1), start)
+        lag.add(np.column_stack([np.ones(len(new)), v[new - 1]]), v[new])
+        done = start
+        truth = v[start : start + block]
+        if start >= 2 * p + 2:
+            recent, weights = list(steps[start - 1 - p : start - 1]), arima.coefficients()
+            for _ in range(block):
+                recent.append(float(weights @ recent[: -p - 1 : -1]))
+            errors["arima"].append(v[start - 1] + np.cumsum(recent[p:]) - truth)
+        if np.ptp(v[: start - 1]) > 0:
+            (base, slope), ahead = lag.coefficients(), [v[start - 1]]
+            for _ in range(block):
+                ahead.append(base + slope * ahead[-1])
+            errors["lag"].append(np.array(ahead[1:]) - truth)
+        errors["last_week"].append(np.resize(v[start - 7 : start], block) - truth)
+    return {method: np.array(found).reshape(-1, block) for method, found in errors.items()}
+
+
+def backtest_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Number of blocks, mean absolute and root mean squared error of each method for one category."""
+    errors = replay_forecasts(pdf.sort_values("i")["value"].to_numpy(dtype=float))
+    mae = {m: float(np.abs(e).mean()) for m, e in errors.items() if len(e)}
+    best = min(mae, key=lambda m: (mae[m], m), default=None)
+    rows = [(pdf["category"].iloc[0], m, len(e), mae.get(m), float(np.sqrt((e**2).mean())) if len(e) else None, m == best) for m, e in errors.items()]
+    return pd.DataFrame(rows, columns=["category", "method", "tests", "mae", "rmse", "best"])
+
+
 # --------------------------------------------------------------------------
 # Additive trend + weekly season forecast
 # --------------------------------------------------------------------------

@@ -531,6 +531,12 @@ def arima_forecast(spark: SparkSession, data_dir: str, p: int = 5, steps: int =
         sm.arima_frame(["category"], p, steps), "category string, day date, step int, forecast double")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of ten-day forecasts of each category's daily energy, replayed over its history."""
+    s = _category_daily(spark, data_dir).select("category", "i", F.col("total_kw").alias("value"))
+    return sm.per_series(s, ["category"], sm.backtest_frame, "category string, method string, tests long, mae double, rmse double, best boolean")
+
+
 # --------------------------------------------------------------------------
 # Daily series per consumer and per meter
 # --------------------------------------------------------------------------
