@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -278,6 +279,31 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == ids
 
 
+def test_pipeline_leaves_extra_columns_alone(spark, tmp_path):
+    """Columns named like those that the operators add, and one with a blank, come through all stages."""
+    rng = random.Random(10)
+    names = ["score", "gain", "text_key", "n_words", "n_removed", "lang_pred", "firsts", "_key", "component", "my note", "toxic"]
+    rows = [(i, sentence(rng, 60), "xx", *[f"{name} {i}" for name in names]) for i in range(50)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
+@pytest.mark.parametrize("lengths", [[10], [100], [200], [400], [300, 700], [0, 3000, 5]])
+def test_packing_of_equal_lengths_ends_soon(lengths):
+    """Thousands of pieces of a few lengths: each is packed once, and no sequence is too long."""
+    sizes = np.resize(lengths, 8192)
+    start = time.monotonic()
+    first = packing.best_fit(sizes, 2048)
+    bins = packing.empty_bins(first, sizes, 2048)
+    assert time.monotonic() - start < 10 and len(bins) <= len(first)
+    assert sorted(i for b in bins for i in b) == list(range(8192))
+    assert max(sum(min(sizes[i], 2048) for i in b) for b in bins) <= 2048
+
+
 def test_pipeline_keeps_different_texts_under_one_id(spark):
     rng = random.Random(8)
     a, b, c = (sentence(rng, 80) for _ in range(3))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewell.llm.ragged import mix
 from tidewell.llm.toxicity import held_out
@@ -162,8 +163,8 @@ def identify_language(df: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*found, *part.columns[2:]], names=["lang_pred", "score", "n_grams", *rest])
 
     picked = df.select("text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered"), *rest)
-    kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in picked.schema.fields[2:])
-    return picked.mapInArrow(run, f"lang_pred string, score double, n_grams long{kinds}")
+    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("n_grams", T.LongType())]
+    return picked.mapInArrow(run, T.StructType([*found, *picked.schema.fields[2:]]))
 
 
 def predicted_languages(documents: DataFrame) -> DataFrame:

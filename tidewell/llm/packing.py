@@ -12,7 +12,7 @@ packing in groups can cost.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,50 +85,107 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], target: list[int], gap: int, size: list[int]) -> tuple[int, list[int], list[int]]:
-    """The exchange that moves most tokens, up to ``gap``, from source to target."""
-    best: tuple[int, list[int], list[int]] = (0, [], [])
-    for i, one in enumerate(source):
-        gives = [([one], size[one])] + [([one, two], size[one] + size[two]) for two in source[i + 1 :]]
-        for given, total in gives:
-            if len(given) == 1 and best[0] < total <= gap:
-                best = total, given, []
-            for back in target:
-                if best[0] < total - size[back] <= gap:
-                    best = total - size[back], given, [back]
-    return best
+def _bits(numbers: Iterable[int]) -> int:
+    """A number in which bit n is set for each of ``numbers``."""
+    bits = 0
+    for n in numbers:
+        bits |= 1 << n
+    return bits
+
+
+class _Bin:
+    """Items of one sequence by length; all searches look at different lengths, not at items."""
+
+    def __init__(self, items: list[int], size: list[int]):
+        self.by_size: dict[int, list[int]] = {}
+        for item in items:
+            self.by_size.setdefault(size[item], []).append(item)
+        self.fill = sum(size[item] for item in items)
+        self.changed()
+
+    def changed(self) -> None:
+        self.key = tuple(sorted((n, len(items)) for n, items in self.by_size.items()))
+        self.single = _bits(self.by_size)
+        twice = _bits(2 * n for n, items in self.by_size.items() if len(items) > 1)
+        self.double = twice
+        for n in self.by_size:
+            self.double |= (self.single & ~(1 << n)) << n
+
+    def give(self, length: int, other: _Bin) -> None:
+        items = self.by_size[length]
+        other.by_size.setdefault(length, []).append(items.pop())
+        if not items:
+            del self.by_size[length]
+        self.fill -= length
+        other.fill += length
+
+
+def _exchange(source: _Bin, target: _Bin, gap: int) -> bool:
+    """Move the most tokens that fit ``gap`` from source to target: one item, or one or two for another one."""
+    fits = (1 << gap + 1) - 2
+    moved, back = (source.single & fits).bit_length() - 1, 0
+    given = source.single | source.double
+    for n in target.by_size:
+        if moved == gap:
+            break
+        amount = ((given >> n) & fits).bit_length() - 1
+        if amount > moved:
+            moved, back = amount, n
+    if moved < 1:
+        return False
+    total = moved + back
+    if source.single >> total & 1:
+        parts = [total]
+    else:
+        one = next(n for n in source.by_size if total - n in source.by_size and (total != 2 * n or len(source.by_size[n]) > 1))
+        parts = [one, total - one]
+    if back:
+        target.give(back, source)
+    for n in parts:
+        source.give(n, target)
+    source.changed()
+    target.changed()
+    return True
 
 
 def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Move and exchange items between underfull bins while that can empty one."""
+    """Move and exchange items between underfull bins while that can empty one.
+
+    Bins that hold the same lengths are tried once until something moves, so
+    groups of equally long items are done at once.
+    """
     size = np.minimum(lengths, capacity).tolist()
-    fill = [sum(size[i] for i in b) for b in bins]
-    least = -(-sum(fill) // capacity)
-    count = sum(map(bool, bins))
-    stuck: set[int] = set()
-    while count > least:
-        open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=fill.__getitem__)
-        source = next((b for b in open_bins if b not in stuck), None)
+    # Items without a length go anywhere.
+    weightless = [i for b in bins for i in b if not size[i]]
+    bins = [held for b in bins if (held := [i for i in b if size[i]])]
+    full = [b for b in bins if sum(size[i] for i in b) == capacity]
+    tried = [_Bin(b, size) for b in bins if sum(size[i] for i in b) < capacity]
+    least = -(-sum(b.fill for b in tried) // capacity)
+    stuck: set[tuple] = set()
+    while sum(b.fill > 0 for b in tried) > least:
+        tried = sorted((b for b in tried if b.fill), key=lambda b: b.fill)
+        source = next((b for b in tried if b.fill < capacity and b.key not in stuck), None)
         if source is None:
             break
-        moved = False
-        for target in reversed(open_bins):
-            if target == source or fill[target] < fill[source] or not bins[source]:
+        moved, failed = False, set()
+        for target in reversed(tried):
+            gap = capacity - target.fill
+            if target is source or not gap or target.fill < source.fill or target.key in failed:
                 continue
-            amount, given, back = _exchange(bins[source], bins[target], capacity - fill[target], size)
-            if amount:
-                bins[source] = [i for i in bins[source] if i not in given] + back
-                bins[target] = [i for i in bins[target] if i not in back] + given
-                fill[source] -= amount
-                fill[target] += amount
-                moved = True
+            if _exchange(source, target, gap):
+                moved, failed = True, set()
+                if not source.fill:
+                    break
+            else:
+                failed.add(target.key)
         if moved:
             stuck.clear()
-        if not bins[source]:
-            count -= 1
-        elif not moved:
-            stuck.add(source)
-    return [b for b in bins if b]
+        else:
+            stuck.add(source.key)
+    packed = full + [[i for items in b.by_size.values() for i in items] for b in tried if b.fill]
+    if weightless:
+        packed[:1] = [[*(packed[0] if packed else []), *weightless]]
+    return packed
 
 
 def pack(pieces: DataFrame, length: str = "length", capacity: int = 2048, group: int = GROUP) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewell.llm.passages import window_hashes
 from tidewell.llm.ragged import hash_runs, mix, offsets_of, random_words
@@ -275,7 +276,7 @@ def first_of_classes(documents: DataFrame, threshold: float = 0.8, size: int = 5
                 yield pa.RecordBatch.from_arrays([keys, *part.columns], names=["_key", *part.schema.names])
 
     named = documents.where("doc_id is not null").select("text", *(c for c in documents.columns if c != "text"))
-    kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in named.schema.fields)
+    keyed = T.StructType([T.StructField("_key", T.LongType()), *named.schema.fields])
     same = (F.col("doc_id").cast("long") == F.col("_first_id")) & F.col("_key").eqNullSafe(F.col("_first_key"))
-    found = named.mapInArrow(key, f"_key long{kinds}").join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    found = named.mapInArrow(key, keyed).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"])
     return found.select(*documents.columns).union(documents.where("doc_id is null"))

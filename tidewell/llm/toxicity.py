@@ -22,6 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewell.llm.ragged import mix, offsets_of, random_words
 from tidewell.llm.words import SIGNS, column_steps, find_words
@@ -158,8 +159,7 @@ def _gains(df: DataFrame, model: ToxicityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(best_gains(part.column(0), model)), *part.columns[1:]], names=["gain", *rest])
 
     picked = df.select("text", *rest)
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema.fields[1:])
-    return picked.mapInArrow(run, f"gain long, {kinds}")
+    return picked.mapInArrow(run, T.StructType([T.StructField("gain", T.LongType()), *picked.schema.fields[1:]]))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel) -> DataFrame:
