@@ -136,7 +136,8 @@ def write_training_order(
     counts = sorted(stored.groupBy("shard", "path", "stride").count().collect())
     firsts = accumulate((c[3] for c in counts), initial=0)
     table = spark.createDataFrame(
-        [(c[0], c[1], c[2], c[3], first) for c, first in zip(counts, firsts)], "shard int, path string, stride int, n_sequences long, first_slot long"
+        [(c[0], c[1], c[2], c[3], first, c[2] // length) for c, first in zip(counts, firsts)],
+        "shard int, path string, stride int, n_sequences long, first_slot long, id_bytes int",
     )
     table.coalesce(1).write.parquet(f"{folder}/shards")
     slot = F.col("first_slot") + F.expr("position div stride")
@@ -160,7 +161,7 @@ def read_training_order(spark: SparkSession, folder: str, first: int = 0, count:
                 if last is not None and slot >= last:
                     return
                 data = file.read(shard.stride)
-                yield slot, np.frombuffer(data, "<u2")
+                yield slot, np.frombuffer(data, f"<u{shard.id_bytes}")
 
 
 def training_order(documents: DataFrame, tokenizer_file: str) -> DataFrame:
