@@ -227,7 +227,7 @@ def test_dbscan_brute_force(spark):
 
 
 def test_relational_helpers(spark):
-    from tidewell.operators.relational import concat, group_delta, label_encode, share_reached_at, sort_rows
+    from tidewell.operators.relational import group_delta, label_encode, share_reached_at, sort_rows
     sizes = spark.createDataFrame([("S",), ("M",), ("L",), ("S",), (None,)], "size string")
     codes = [r.code for r in label_encode(sizes, "size").orderBy(F.col("size").asc_nulls_last()).collect()]
     assert codes == [0, 1, 2, 2, None]
@@ -235,7 +235,6 @@ def test_relational_helpers(spark):
     b = spark.createDataFrame([("x", 1.0)], "g string, v double")
     d = {r.g: (r.before, r.after, r.loss) for r in group_delta(a, b, "g", "v").collect()}
     assert d == {"x": (3.0, 1.0, 2.0), "y": (5.0, 0.0, 5.0)}
-    assert concat([a, b]).count() == 4
     assert [r.v for r in sort_rows(a, ["v"], False).collect()] == [5.0, 2.0, 1.0]
     days = spark.createDataFrame([("2026-01-01", 1.0), ("2026-01-02", 1.0), ("2026-01-03", 2.0)], "d string, v double")
     r = share_reached_at(days.withColumn("d", F.to_date("d")), "d", "v", 0.5).first()

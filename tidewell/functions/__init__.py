@@ -5,13 +5,13 @@ functions, so they stay inside whole-stage code generation."""
 from tidewell.functions.labels import normalize_label, trim_unicode
 from tidewell.functions.dates import parse_date_text
 from tidewell.functions.numeric import (
-    clean_double, energy_demand, magnitude, safe_div,
+    clean_double, energy_demand, magnitude,
 )
 from tidewell.functions.draws import uniform_draw, normal_draw, exponential_draw
 from tidewell.functions.text import simple_tokens, word_terms, letter_words
 
 __all__ = [
     "normalize_label", "trim_unicode", "parse_date_text", "clean_double",
-    "energy_demand", "magnitude", "safe_div", "uniform_draw", "normal_draw",
+    "energy_demand", "magnitude", "uniform_draw", "normal_draw",
     "exponential_draw", "simple_tokens", "word_terms", "letter_words",
 ]

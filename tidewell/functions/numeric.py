@@ -15,11 +15,6 @@ def clean_double(c: Column | str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def safe_div(a: Column, b: Column) -> Column:
-    """a / b, NULL when b is 0 or NULL (never raises under ANSI mode)."""
-    return F.try_divide(a, b)
-
-
 def energy_demand(power: Column | str, temp: Column | str,
                   k: float = 0.05, base: float = 20.0) -> Column:
     """Temperature-adjusted demand: power * (1 + k * |temp - base|)."""

@@ -11,16 +11,6 @@ from tidewell.functions.draws import uniform_draw
 from tidewell.operators.ranking import exact_quantiles, rank_within
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None,
-            drop: Sequence[str] | None = None) -> DataFrame:
-    """Select ``keep`` columns, or drop ``drop`` columns."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
 def normalize_labels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Trim Unicode white space and title-case each of ``cols``."""
     return df.withColumns({c: normalize_label(c) for c in cols})

@@ -31,14 +31,6 @@ def first_n(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) -> Data
     return df.orderBy(*order_by).limit(n)
 
 
-def concat(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames by column name, duplicates kept."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def unmatched_share(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Each value of ``on`` that ``dim`` lacks, its rows, and the percentage of all rows that lack a match.
 
