@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tidewell.operators import models
 from tidewell.operators.aggregates import correlation_matrix, missing_report, top_k_share
 from tidewell.operators.cleaning import add_row_id, dedup_first, impute, impute_by_group, iqr_outliers
 from tidewell.operators.features import min_max_scale, one_hot, pca_scores, standardize
@@ -226,6 +228,21 @@ def test_dbscan_brute_force(spark):
         assert label == members.min()
 
 
+@pytest.mark.parametrize("few", [0, 50, 10_000])
+def test_dense_cells_touch_as_by_brute_force(spark, monkeypatch, few):
+    """Rings and pairs of cells at distances around the limit, also when no points may be compared one by one."""
+    monkeypatch.setattr(models, "FEW_PAIRS", few)
+    rng = np.random.default_rng(7)
+    side = 0.01 / math.sqrt(2)
+    cells = {k: rng.uniform(0, side, size=(60, 2)) * rng.uniform(0.2, 1, 2) + np.array([k % 4, k // 4]) * side for k in range(12)}
+    cells[12] = np.repeat(cells[0][:1], 60, 0) + 2 * side
+    points = spark.createDataFrame([(k, float(x), float(y)) for k, p in cells.items() for x, y in p], "cix long, px double, py double")
+    pairs = [(a, b) for a in cells for b in cells if a < b]
+    got = models._touching(spark.createDataFrame(pairs, "cix long, ocix long"), points, side, 0.01).distinct().collect()
+    near = {(a, b) for a, b in pairs if (((cells[a][:, None] - cells[b][None]) ** 2).sum(-1) <= 0.01 * 0.01).any()}
+    assert 0 < len(near) < len(pairs) and {tuple(r) for r in got} == near
+
+
 def test_relational_helpers(spark):
     from tidewell.operators.relational import group_delta, label_encode, share_reached_at, sort_rows
     sizes = spark.createDataFrame([("S",), ("M",), ("L",), ("S",), (None,)], "size string")
