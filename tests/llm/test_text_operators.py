@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -115,6 +116,19 @@ def test_training_shards_hold_all_tokens_and_resume(spark, docs, tmp_path):
     assert sum(r.n_tokens for r in listed) == sum(r.n + 1 for r in encoded)
 
 
+def test_training_shards_of_a_large_vocabulary(spark, tmp_path):
+    """Above 65,536 tokens an id takes four bytes; the tokens added here are made up and match no text."""
+    with open(tokenizer_file()) as file:
+        tokenizer = json.load(file)
+    tokenizer["model"]["vocab"] |= {f"unused{i}": i for i in range(50257, 70000)}
+    (tmp_path / "large.json").write_text(json.dumps(tokenizer))
+    docs = spark.createDataFrame([(0, "some words in a short text")], "doc_id long, text string")
+    training_order.write_training_order(docs, str(tmp_path / "large.json"), f"file://{tmp_path}/order", length=8, shards=1)
+    read = [i for _, ids in training_order.read_training_order(spark, f"file://{tmp_path}/order") for i in ids.tolist()]
+    ids = Tokenizer.from_file(tokenizer_file()).encode("some words in a short text").ids
+    assert len(read) > len(ids) and read == ids + [0] * (len(read) - len(ids))
+
+
 def test_repeated_passages_against_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text in texts:
