@@ -116,6 +116,38 @@ def test_training_shards_hold_all_tokens_and_resume(spark, docs, tmp_path):
     assert sum(r.n_tokens for r in listed) == sum(r.n + 1 for r in encoded)
 
 
+def test_fingerprints_estimate_order_sensitive_likeness():
+    """The share of equal values comes near the chance that random orders pick the same two runs in the same order."""
+    rng = random.Random(11)
+
+    def runs(text):
+        words, seen = text.split(), defaultdict(int)
+        for k in range(len(words) - 2):
+            run = tuple(words[k : k + 3])
+            seen[run] += 1
+            yield run, seen[run]
+
+    def chance(a, b, trials=1500):
+        a, b = list(runs(a)), list(runs(b))
+        both = sorted({*a, *b})
+        same = 0
+        for _ in range(trials):
+            rank = dict(zip(both, rng.sample(range(len(both)), len(both))))
+            picked = [[x for x in text if rank[x] in sorted(rank[y] for y in text)[:2]] for text in (a, b)]
+            same += picked[0] == picked[1]
+        return same / trials
+
+    pairs = []
+    for n in range(24):
+        words = sentence(rng, 40).split()
+        swapped = words[20:] + words[:20]
+        changed = words[: 30 - n] + sentence(rng, 10 + n).split()
+        pairs.append((" ".join(words), " ".join(changed if n % 3 else swapped)))
+    got = fingerprints.likeness(*(fingerprints.fingerprints(list(side)) for side in zip(*pairs)))
+    want = np.array([chance(a, b) for a, b in pairs])
+    assert np.abs(got - want).max() < 0.25 and abs((got - want).mean()) < 0.04 and np.ptp(want) > 0.3
+
+
 def test_training_shards_of_a_large_vocabulary(spark, tmp_path):
     """Above 65,536 tokens an id takes four bytes; the tokens added here are made up and match no text."""
     with open(tokenizer_file()) as file:
