@@ -110,3 +110,21 @@ def test_scorecard(spark):
     reviews = spark.createDataFrame([("Tablet", 0.5), ("Tablet", None), ("Gizmo", -1.0)], "product string, polarity double")
     assert sorted(map(tuple, orders.scorecard(clean, catalog, reviews).collect())) == [
         ("Gizmo", 0, 0.0, None, None, 1, -1.0), ("Router", 0, 0.0, None, None, 0, None), ("Tablet", 2, 42.0, 10.0, 4.0, 2, 0.25)]
+
+
+def test_what_changed_after_a_month_closed(spark):
+    """The month of all hours is January 2026; only messages before February count at its close."""
+    jan, feb = (lambda h: T(2026, 1, 9, h)), (lambda h: T(2026, 2, 1, h))
+    rows = [
+        (1, 1, 1, jan(0), jan(0), 5.0), (2, 1, 1, jan(0), jan(5), 6.0),  # corrected in time
+        (3, 1, 1, jan(1), jan(1), 2.0), (4, 1, 1, jan(1), feb(0), -3.0),  # refused value, at the very close
+        (5, 1, 1, jan(2), feb(9), 4.0),  # late
+        (6, 2, 1, jan(0), jan(0), NAN), (7, 2, 7, jan(0), feb(1), 1.5),  # moved to another consumer
+        (8, 3, 3, jan(0), jan(0), 9.0),  # never touched again
+        (9, 4, 4, jan(0), feb(2), None), (9, 4, 4, jan(0), feb(2), None),  # late, empty, sent twice
+    ]
+    feed = spark.createDataFrame([(*r, None, "home") for r in rows], KIND).repartition(3)
+    got = {r.consumer_id: tuple(r)[1:] for r in meters.month_corrections(feed).collect()}
+    month = dt.date(2026, 1, 1)
+    assert got == {1: (month, 3, 8.0, 2.0), 7: (month, 1, 0.0, 1.5), 4: (month, 1, 0.0, 0.0)}
+    assert meters.month_corrections(feed.limit(0)).collect() == []

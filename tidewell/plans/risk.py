@@ -17,7 +17,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +25,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewell.operators.cleaning import drop_missing, impute
+from tidewell.operators.clusters import best_kmeans, centre_distance
 from tidewell.operators.features import min_max_scale, one_hot, pca_scores, reconstruction_error, standardize
 from tidewell.operators.models import (
     bayesian_ridge, contiguous_folds, dbscan_2d, exact_split, isolation_forest_scores,
@@ -290,29 +290,13 @@ def kmeans_risk(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
     """k-means (k = 4) on four unscaled features, best of ten seeded starts."""
     out = RunOutputs(spark, "kmeans_risk", out_dir)
     feats = ["volatility", "debt_ratio", "liquidity", "leverage"]
-    data = _assembled(drop_missing(_risk(spark, data_dir), feats).select("obs_id", *feats), feats).cache()
-    # The starts are independent fits on the cached rows: submit them as
-    # concurrent Spark jobs so the executors stay busy between iterations.
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fit(s):
-        model = KMeans(k=k, seed=s, maxIter=100, tol=1e-9, initMode="k-means||").fit(data)
-        return model.summary.trainingCost, s, model
-
-    try:
-        with ThreadPoolExecutor(max_workers=min(starts, 5)) as pool:
-            fits = list(pool.map(fit, range(seed, seed + starts)))
-    finally:
-        data.unpersist()
-    cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+    data = _assembled(drop_missing(_risk(spark, data_dir), feats).select("obs_id", *feats), feats)
+    model, cost = best_kmeans(data, k, seed, starts)
     centres = [c.tolist() for c in model.clusterCenters()]
     out.metric("centres", centres)
     out.metric("total_cost", cost)
     out.flush()
-    centre_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    sq = F.zip_with(vector_to_array("features"), F.element_at(centre_col, F.col("prediction") + 1),
-                    lambda a, b: (a - b) * (a - b))
-    dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
+    dist = centre_distance(vector_to_array("features"), F.col("prediction"), centres)
     return model.transform(data).select(
         "obs_id", F.col("prediction").cast("int").alias("cluster"), dist.alias("distance"))
 
