@@ -3,7 +3,7 @@
 A window is a run of words.  A count-min sketch tells which windows may occur
 twice: each partition sketches its text, and the partial sketches are merged.
 Counts are only ever too high, so no repeated window is missed.  The second
-pass groups the remaining windows exactly and keeps where each occurs first;
+pass groups the remaining windows by 128 bits and keeps where each occurs first;
 tasks send a window once, however often they meet it, so a passage that a
 third of all documents share is no burden to any task.  Every other occurrence
 is removed.
@@ -35,14 +35,16 @@ ROWS = 2
 PARTS = 64
 
 _WEIGHTS = random_words(5, 4096)
+#: For the second half of a window's 128 bits.
+_MORE_WEIGHTS = random_words(6, 4096)
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, size: int, weights: np.ndarray = _WEIGHTS) -> np.ndarray:
     """Hash of each run of ``size`` words, from a hash per word."""
     n = max(0, len(words) - size + 1)
     total = np.zeros(n, np.uint64)
     for k in range(size):
-        total += words[k : k + n] * _WEIGHTS[k]
+        total += words[k : k + n] * weights[k]
     return mix(total)
 
 
@@ -135,23 +137,25 @@ def _first_places(texts: DataFrame, size: int, sketch: Broadcast) -> DataFrame:
                 at = _repeated(words, size, sketch.value)
                 text = np.repeat(np.arange(len(words.counts)), words.counts)[at]
                 start = at - offsets_of(words.counts)[text]
-                hashes = window_hashes(words.hashes, size)[at]
+                hashes, more = (window_hashes(words.hashes, size, w)[at] for w in (_WEIGHTS, _MORE_WEIGHTS))
                 ids, keys = (batch.column(k).slice(a, b - a) for k in (1, 2))
                 # Of equal windows, the one in the first document stays.
                 rank = np.lexsort((keys.to_numpy(), ids.fill_null(-(1 << 63)).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)))
                 place = np.empty(len(rank), np.int64)
                 place[rank] = np.arange(len(rank))
                 order = np.argsort(place[text], kind="stable")
-                _, first = np.unique(hashes[order], return_index=True)
-                kept = order[first]
+                order = order[np.argsort(hashes[order], kind="stable")]
+                new = np.ones(len(order), bool)
+                new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (more[order[1:]] != more[order[:-1]])
+                kept = order[new]
                 rows = pa.array(text[kept])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[kept].view(np.int64)), ids.take(rows), pa.array(keys.to_numpy()[text[kept]] << 32 | start[kept])],
-                    names=["window", "doc_id", "place"],
+                    [pa.array(hashes[kept].view(np.int64)), pa.array(more[kept].view(np.int64)), ids.take(rows), pa.array(keys.to_numpy()[text[kept]] << 32 | start[kept])],
+                    names=["window", "more", "doc_id", "place"],
                 )
 
-    found = texts.select("text", "doc_id", "text_key").mapInArrow(run, "window long, doc_id long, place long")
-    firsts = found.repartition("window").groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first")).select("first.*")
+    found = texts.select("text", "doc_id", "text_key").mapInArrow(run, "window long, more long, doc_id long, place long")
+    firsts = found.repartition("window").groupBy("window", "more").agg(F.min(F.struct("doc_id", "place")).alias("first")).select("first.*")
     key, start = F.shiftright("place", 32), F.col("place").bitwiseAND((1 << 32) - 1).cast("int")
     return firsts.groupBy("doc_id", key.alias("text_key")).agg(F.collect_list(start).alias("firsts"))
 
