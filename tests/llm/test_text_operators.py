@@ -236,6 +236,17 @@ def test_archived_pages_come_back(spark):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_graph_search_answers_more_queries_than_walk_in_step(spark):
+    """Unit vectors around a circle: the nearest ones are the two next to each."""
+    n = graph_search.QUERIES + 300
+    turn = np.arange(n) * 2 * np.pi / n
+    df = spark.createDataFrame(list(enumerate(np.column_stack([np.cos(turn), np.sin(turn)]).tolist())), "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in graph_search.nearest_vectors(df, df, k=2).collect():
+        found[r.query_id].add(r.vec_id)
+    assert np.mean([found[i] == {(i - 1) % n, (i + 1) % n} for i in range(n)]) > 0.95
+
+
 def test_graph_search_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)

@@ -5,8 +5,8 @@ of graphs, thinner towards the top, each stored as one flat array of
 neighbours.  Every node has a neighbour that rises to the next level or rises
 itself, so each tight group of vectors is known there, and risen nodes keep the
 links between groups that they get there.  A search enters at the top and keeps
-the best vectors found so far at each level; all queries of a block walk in
-step, so that a step is one array operation.  The results of all shards are
+the best vectors found so far at each level; many queries walk in step, so that
+a step is one array operation.  The results of all shards are
 merged.
 
 Equal vectors stand as one node with their smallest ids, as many as a result
@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 from tidewell.llm.ragged import mix
 from tidewell.session import run_folder
 
-#: Vectors of a shard and queries of a block, about.
-SHARD, QUERIES = 16_384, 1024
+#: Vectors of a shard, and queries that a task answers with one copy of its index, about.
+SHARD, BLOCK = 16_384, 16_384
+#: Queries that walk in step.
+QUERIES = 1024
 #: Neighbours chosen for a node; others may choose it, too, up to twice as many in all.
 NEIGHBOURS = 24
 #: Vectors that a search keeps in view, at the bottom and at the levels above.
@@ -217,33 +219,39 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, view: i
     index = spark.read.parquet(f"{folder}/index")
 
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").cast(kind).alias("query")).where(usable("query")).distinct().withColumn("size", F.size("query"))
-    blocks = max(1, -(-asked.count() // QUERIES))
+    blocks = max(1, -(-asked.count() // BLOCK))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id", "query"), F.lit(blocks)).cast("int"))
     asked = asked.where(n_shards.isNotNull()).withColumn("shard", F.explode(F.sequence(F.lit(0), (n_shards - 1).cast("int"))))
     placed = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
+    kinds = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
     def search(asked: pa.Table, index: pa.Table) -> pa.Table:
+        if not len(asked) or not len(index):
+            return kinds.empty_table()
+        row = {c: index[c][0].as_py() for c in index.column_names}
+        own = np.frombuffer(row["vectors"], np.float32).reshape(-1, asked["size"][0].as_py())
+        levels = [(np.frombuffer(m, np.int32), np.frombuffer(near, np.int32).reshape(len(own), -1)) for m, near in zip(row["members"], row["levels"])]
+        return pa.concat_tables([answer(asked.slice(a, QUERIES), own, levels, row["ids"]) for a in range(0, len(asked), QUERIES)])
+
+    def answer(asked: pa.Table, own: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], ids_of: list[list[int]]) -> pa.Table:
         found: list[tuple[int, int, float]] = []
-        if len(asked) and len(index):
-            wanted, row = _matrix(asked["query"]), {c: index[c][0].as_py() for c in index.column_names}
-            own = np.frombuffer(row["vectors"], np.float32).reshape(-1, wanted.shape[1])
-            levels = [(np.frombuffer(m, np.int32), np.frombuffer(near, np.int32).reshape(len(own), -1)) for m, near in zip(row["members"], row["levels"])]
-            near = search_graph(own, levels, wanted, max(view, k + 1))
-            exact = np.einsum("qd,qkd->qk", wanted.astype(float), own[near].astype(float))
-            exact[near < 0] = -np.inf
-            for query, nodes, scores in zip(asked["query_id"].to_pylist(), near, exact):
-                left = k
-                order = np.argsort(-scores, kind="stable")
-                last = -np.inf
-                for at in order.tolist():
-                    if scores[at] == -np.inf or left <= 0 and scores[at] < last:
-                        break
-                    ids = [i for i in row["ids"][nodes[at]] if i != query][:k]
-                    found.extend((query, i, float(scores[at])) for i in ids)
-                    left -= len(ids)
-                    last = scores[at]
-        names = ("query_id", "vec_id", "score")
-        return pa.table(dict(zip(names, (pa.array([f[c] for f in found], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))))))
+        wanted = _matrix(asked["query"])
+        near = search_graph(own, levels, wanted, max(view, k + 1))
+        exact = np.einsum("qd,qkd->qk", wanted.astype(float), own[near].astype(float))
+        exact[near < 0] = -np.inf
+        for query, nodes, scores in zip(asked["query_id"].to_pylist(), near, exact):
+            left = k
+            order = np.argsort(-scores, kind="stable")
+            last = -np.inf
+            for at in order.tolist():
+                if scores[at] == -np.inf or left <= 0 and scores[at] < last:
+                    break
+                ids = [i for i in ids_of[nodes[at]] if i != query][:k]
+                found.extend((query, i, float(scores[at])) for i in ids)
+                left -= len(ids)
+                last = scores[at]
+        return pa.table([pa.array([f[c] for f in found], field.type) for c, field in enumerate(kinds)], schema=kinds)
 
     keys = ("size", "shard", "block")
     found = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
