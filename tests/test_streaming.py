@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewell.streaming.ingest import ingest_readings
+from tidewell.streaming.ingest import ingest_readings, ingest_readings_stream, stream_hourly_consumption
 
 SCHEMA = ("reading_id long, meter_id long, consumer_id long, reading_ts timestamp_ntz, "
           "received_ts timestamp_ntz, power_kw double, temperature_c double, category string")
@@ -36,3 +36,12 @@ def test_ingest_keeps_each_id_once_across_batches_and_restarts(spark, tmp_path):
     stored = spark.read.parquet(table)
     assert sorted(r.reading_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
     assert stored.where(F.col("reading_id") == 4).first().power_kw is None
+
+
+def test_streams_read_a_table_of_many_files(spark, tmp_path):
+    _readings(spark, [1, 2, 3, 4, 5, 5]).repartition(3).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    ingested = ingest_readings_stream(spark, str(tmp_path), str(tmp_path / "ingested"))
+    assert sorted(r.reading_id for r in ingested.collect()) == [1, 2, 3, 4, 5]
+    hourly = stream_hourly_consumption(spark, str(tmp_path), str(tmp_path / "hourly"))
+    assert sorted((r.consumer_id, r.window_start.hour, r.readings, r.sum_kw) for r in hourly.collect()) == [
+        (0, 2, 1, 2.0), (0, 4, 1, None), (1, 1, 1, 1.0), (1, 3, 1, 3.0), (1, 5, 1, 5.0)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewell.functions.numeric import clean_double
 from tidewell.plans.outputs import RunOutputs
+from tidewell.sources.files import is_folder
 
 LATE_LIMIT_HOURS = 6
 
@@ -22,8 +23,11 @@ BATCH_BYTES = 8 << 30
 
 
 def _file_stream(spark: SparkSession, source: str, schema) -> DataFrame:
-    """A Parquet file stream over a folder, or over one file of a folder."""
-    if source.endswith(".parquet") and "/" in source:
+    """A Parquet file stream over a folder, or over one file of a folder.
+
+    A table's folder may be named like a file.
+    """
+    if source.endswith(".parquet") and "/" in source and not is_folder(spark, source):
         folder, name = source.rsplit("/", 1)
         return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES) \
             .option("pathGlobFilter", name).parquet(folder)
