@@ -276,3 +276,21 @@ def test_downcast_fails_instead_of_wrapping(spark):
     bad = spark.createDataFrame([(2 ** 40,)], "a long")
     with pytest.raises(Exception):
         downcast(bad, {"a": "int"}).collect()
+
+
+def test_complete_days_fills_each_span(spark):
+    from tidewell.operators import timeseries as ts
+    rows = spark.sql("SELECT * FROM VALUES ('a', DATE'2026-01-01', 1.0D), ('a', DATE'2026-01-04', 4.0D), ('b', DATE'2026-02-28', NULL) AS t(k, day, value)")
+    days = [(r.k, str(r.day), r.i, r.value) for r in ts.complete_days(rows, ["k"]).orderBy("k", "day").collect()]
+    assert days == [("a", "2026-01-01", 0, 1.0), ("a", "2026-01-02", 1, None), ("a", "2026-01-03", 2, None), ("a", "2026-01-04", 3, 4.0),
+                    ("b", "2026-02-28", 0, None)]
+
+
+def test_directional_fill_reads_each_series_once(spark):
+    from tidewell.operators import timeseries as ts
+    series = spark.range(9).selectExpr("1 AS k", "id AS i", "IF(id % 4 = 1, id * 1.0D, NULL) AS value")
+    filled = ts.fill_directional(series, ["k"], "value")
+    assert [(r.ffill, r.bfill) for r in filled.orderBy("i").collect()] == [
+        (None, 1.0), (1.0, 1.0), (1.0, 5.0), (1.0, 5.0), (1.0, 5.0), (5.0, 5.0), (5.0, None), (5.0, None), (5.0, None)]
+    # A frame that reaches to the end is read again for every row.
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().toString().lower()

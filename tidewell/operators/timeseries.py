@@ -6,8 +6,9 @@ window below runs over a series whose length is bounded by the calendar
 rows.  A hot key that holds a third of all readings still yields one row
 per day here; the reduction itself is a partial (map-side) aggregate.
 
-Positions ``i`` are day offsets from the key's first day, produced by
-``posexplode`` of the day sequence, so no window is needed to number days.
+Positions ``i`` are day offsets from the key's first day.  What lies ahead of
+a day is looked up backwards, in descending order: a frame that reaches to the
+end of a series is read again for every row.
 """
 
 from __future__ import annotations
@@ -25,22 +26,23 @@ def complete_days(values: DataFrame, keys: Sequence[str], day: str = "day",
                   value: str = "value", fill: float | None = None) -> DataFrame:
     """Every day from each key's first to last day, with the day index ``i``.
 
-    ``values`` holds at most one row per (keys, day).  One aggregate per key
-    gathers its days into a day -> value map (at most one entry per
-    calendar day of its span) and the full day sequence is exploded from
-    it, so the daily table is computed once and never joined back.  Days
+    ``values`` holds at most one row per (keys, day).  Each row makes the days
+    up to the key's next one, so the work grows with the number of days.  Days
     without a row get ``fill`` (NULL by default).
     """
     keys = list(keys)
-    per_key = values.groupBy(*keys).agg(
-        F.min(day).alias("__d0"), F.max(day).alias("__d1"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(day), F.col(value)))).alias("__m"))
-    grid = per_key.select(*keys, "__m", F.posexplode(F.sequence("__d0", "__d1", F.expr("INTERVAL 1 DAY")))
-                          .alias("i", day))
-    v = F.try_element_at(F.col("__m"), F.col(day))
+    w = _keyed_window(keys).orderBy(day)
+    if keys:
+        # The size of the rows says nothing about the days between them, so tasks aren't merged by it.
+        values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), *keys)
+    spans = values.where(F.col(day).isNotNull()).select(
+        *keys, value, F.col(day).alias("__at"), F.min(day).over(w).alias("__d0"),
+        F.coalesce(F.date_sub(F.lead(day).over(w), 1), F.col(day)).alias("__until"))
+    grid = spans.select("*", F.explode(F.sequence("__at", "__until", F.expr("INTERVAL 1 DAY"))).alias(day))
+    v = F.when(F.col(day) == F.col("__at"), F.col(value))
     if fill is not None:
         v = F.coalesce(v, F.lit(float(fill)))
-    return grid.select(*keys, day, F.col("i").cast("int").alias("i"), v.alias(value))
+    return grid.select(*keys, day, F.date_diff(day, "__d0").alias("i"), v.alias(value))
 
 
 def daily_aggregate(readings: DataFrame, keys: Sequence[str], ts: str, value: Column,
@@ -60,12 +62,11 @@ def add_lags(series: DataFrame, keys: Sequence[str], value: str,
 def fill_directional(series: DataFrame, keys: Sequence[str], value: str,
                      order: str = "i") -> DataFrame:
     """Forward fill (``ffill``) and backward fill (``bfill``) of NULL gaps."""
-    w = _keyed_window(keys).orderBy(order)
-    before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    nearest = F.last(value, ignorenulls=True)
     return series.withColumns({
-        "ffill": F.last(value, ignorenulls=True).over(before),
-        "bfill": F.first(value, ignorenulls=True).over(after),
+        "ffill": nearest.over(_keyed_window(keys).orderBy(order).rowsBetween(*so_far)),
+        "bfill": nearest.over(_keyed_window(keys).orderBy(F.desc(order)).rowsBetween(*so_far)),
     })
 
 
