@@ -294,3 +294,11 @@ def test_directional_fill_reads_each_series_once(spark):
         (None, 1.0), (1.0, 1.0), (1.0, 5.0), (1.0, 5.0), (1.0, 5.0), (5.0, 5.0), (5.0, None), (5.0, None), (5.0, None)]
     # A frame that reaches to the end is read again for every row.
     assert "unboundedfollowing" not in filled._jdf.queryExecution().toString().lower()
+
+
+def test_linear_fill_reads_each_series_once(spark):
+    from tidewell.operators import timeseries as ts
+    series = spark.range(7).selectExpr("1 AS k", "id AS i", "IF(id % 4 = 1, id * 2.0D, NULL) AS value")
+    filled = ts.interpolate_linear(series, ["k"], "value")
+    assert [r.filled for r in filled.orderBy("i").collect()] == [None, 2.0, 4.0, 6.0, 8.0, 10.0, 10.0]
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().toString().lower()

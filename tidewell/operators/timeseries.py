@@ -76,10 +76,10 @@ def interpolate_linear(series: DataFrame, keys: Sequence[str], value: str,
 
     Leading gaps stay NULL; trailing gaps repeat the last known value.
     """
-    w = _keyed_window(keys).orderBy(order)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
     known = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("x"), F.col(value).alias("y")))
-    prev = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nxt = F.first(known, ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    prev = F.last(known, ignorenulls=True).over(_keyed_window(keys).orderBy(order).rowsBetween(*so_far))
+    nxt = F.last(known, ignorenulls=True).over(_keyed_window(keys).orderBy(F.desc(order)).rowsBetween(*so_far))
     s = series.withColumns({"__p": prev, "__n": nxt})
     interp = F.col("__p.y") + (F.col("__n.y") - F.col("__p.y")) * \
         (F.col(order) - F.col("__p.x")) / (F.col("__n.x") - F.col("__p.x"))
