@@ -14,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def per_series(df: DataFrame, keys: list[str], fn, schema: str) -> DataFrame:
-    """Run ``fn`` once per series with ``applyInPandas``.
+def per_series(df: DataFrame, keys: list[str], fn, schema: str, arrow: bool = False) -> DataFrame:
+    """Run ``fn`` once per series with ``applyInPandas``, or on Arrow tables with ``applyInArrow``.
+
+    Arrow tables cost much less per series, which counts where there are many.
 
     The explicit hash repartition on the keys fixes the task count at the
     shuffle-partition setting: adaptive execution would otherwise merge the
@@ -26,7 +29,8 @@ def per_series(df: DataFrame, keys: list[str], fn, schema: str) -> DataFrame:
     Python worker.  The following groupBy reuses this partitioning.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, *keys).groupBy(*keys).applyInPandas(fn, schema)
+    groups = df.repartition(n, *keys).groupBy(*keys)
+    return groups.applyInArrow(fn, schema) if arrow else groups.applyInPandas(fn, schema)
 
 
 # --------------------------------------------------------------------------
@@ -222,19 +226,19 @@ def additive_forecast_frame(keys: list[str], periods: int = 10, changepoints: in
 
     Bands are +/- z residual standard deviations (80% for a normal noise).
     """
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        days = pd.to_datetime(pdf["day"])
-        y = pdf["value"].to_numpy(dtype=float)
-        start = days.iloc[0]
-        t = ((days - start).dt.days).to_numpy(dtype=float)
+    def fn(series: pa.Table) -> pa.Table:
+        days, y = series["day"].to_numpy(), series["value"].to_numpy()
+        order = np.argsort(days)
+        days, y = days[order].astype("datetime64[D]"), y[order].astype(float)
+        t = (days - days[0]).astype(float)
         horizon = t[-1] if len(t) else 0.0
         scale = max(horizon, 1.0)
         knots = np.linspace(0, horizon * 0.8, changepoints + 2)[1:-1] / scale
         future = np.arange(1, periods + 1, dtype=float) + horizon
         all_t = np.concatenate([t, future])
-        all_days = [start + pd.Timedelta(days=int(d)) for d in all_t]
-        dow = np.array([d.dayofweek for d in all_days], dtype=float)
+        all_days = days[0] + all_t.astype("timedelta64[D]")
+        # Days count from 1970-01-01, a Thursday.
+        dow = ((all_days.astype(int) + 3) % 7).astype(float)
         x = _additive_design(all_t / scale, dow, knots)
         xh = x[: len(t)]
         penalty = ridge * np.eye(x.shape[1])
@@ -243,17 +247,16 @@ def additive_forecast_frame(keys: list[str], periods: int = 10, changepoints: in
         yhat = x @ coef
         resid = y - yhat[: len(t)]
         sd = float(np.std(resid)) if len(t) > 1 else 0.0
-        out = pd.DataFrame({
-            "day": [d.date() for d in all_days],
-            "y": np.concatenate([y, np.full(periods, np.nan)]),
+        return pa.table({
+            **{k: pa.repeat(series[k][0], len(all_t)) for k in keys},
+            "day": all_days,
+            # Days to come have no value yet: NaN becomes NULL.
+            "y": pa.array(np.concatenate([y, np.full(periods, np.nan)]), from_pandas=True),
             "yhat": yhat,
             "yhat_lower": yhat - z * sd,
             "yhat_upper": yhat + z * sd,
-            "is_forecast": np.concatenate([np.zeros(len(t), bool), np.ones(periods, bool)]),
+            "is_forecast": np.arange(len(all_t)) >= len(t),
         })
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
     return fn
 
 

@@ -553,7 +553,7 @@ def additive_forecast(spark: SparkSession, data_dir: str, periods: int = 10) ->
     return sm.per_series(s, ["consumer_id"],
         sm.additive_forecast_frame(["consumer_id"], periods),
         "consumer_id long, day date, y double, yhat double, yhat_lower double, yhat_upper double, "
-        "is_forecast boolean")
+        "is_forecast boolean", arrow=True)
 
 
 def hidden_states(spark: SparkSession, data_dir: str) -> DataFrame:
