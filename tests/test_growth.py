@@ -1,11 +1,27 @@
 """Jobs whose tasks stay small as tables grow."""
 
 import datetime as dt
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 
 from tidewell.operators.series_models import additive_forecast_frame
+from tidewell.plans.meters import refuse_outliers
+
+
+@contextmanager
+def _setting(spark, key, value):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_forecast_of_one_series_in_any_row_order():
@@ -19,3 +35,13 @@ def test_forecast_of_one_series_in_any_row_order():
     assert [r["y"] for r in rows] == [*values, *[None] * 7] and {r["k"] for r in rows} == {3}
     ahead = [r["yhat"] for r in rows if r["is_forecast"]]
     assert len(ahead) == 7 and max(ahead) == ahead[0] > 15
+
+
+def test_readings_meet_the_fences_of_their_category_in_place(spark):
+    readings = spark.createDataFrame([("a", 1.0, 1.0), ("a", 99.0, 99.0), (None, 99.0, 99.0), ("a", -1.0, None)], "category string, raw_kw double, power_kw double")
+    fences = spark.createDataFrame([("a", 1.0, 2.0), (None, 90.0, 99.0)], "category string, q1 double, q3 double")
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        checked = refuse_outliers(readings, fences)
+        assert "hashpartitioning" not in _plan(checked)
+    assert sorted(((r.category, r.raw_kw, r.power_kw, r.reason) for r in checked.collect()), key=str) == sorted([
+        ("a", 1.0, 1.0, None), ("a", 99.0, None, "outside the fences of its category"), (None, 99.0, 99.0, None), ("a", -1.0, None, "negative")], key=str)
