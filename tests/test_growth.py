@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from tidewell.operators.series_models import additive_forecast_frame
 from tidewell.plans.meters import refuse_outliers
+from tidewell.plans.segments import in_fixed_places
 
 
 @contextmanager
@@ -45,3 +46,10 @@ def test_readings_meet_the_fences_of_their_category_in_place(spark):
         assert "hashpartitioning" not in _plan(checked)
     assert sorted(((r.category, r.raw_kw, r.power_kw, r.reason) for r in checked.collect()), key=str) == sorted([
         ("a", 1.0, 1.0, None), ("a", 99.0, None, "outside the fences of its category"), (None, 99.0, 99.0, None), ("a", -1.0, None, "negative")], key=str)
+
+
+def test_few_profiles_lie_in_few_tasks(spark):
+    profiles = spark.range(500).withColumnRenamed("id", "consumer_id")
+    with _setting(spark, "spark.sql.shuffle.partitions", "60"):
+        placed = in_fixed_places(profiles)
+    assert placed.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism and placed.count() == 500

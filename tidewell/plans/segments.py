@@ -10,6 +10,8 @@ from tidewell.plans.outputs import RunOutputs
 from tidewell.session import cut_lineage, read_table
 
 HOURS = range(24)
+#: Profiles that one task compares with the centres; a fit runs each task dozens of times.
+TASK_PROFILES = 50_000
 
 
 def day_profiles(clean: DataFrame, consumers: DataFrame) -> DataFrame:
@@ -25,6 +27,18 @@ def day_profiles(clean: DataFrame, consumers: DataFrame) -> DataFrame:
     return hourly.join(consumers.select("consumer_id"), "consumer_id", "left_semi").groupBy("consumer_id").agg(mean.alias("mean_kw"), shape.alias("profile"))
 
 
+def in_fixed_places(profiles: DataFrame) -> DataFrame:
+    """A fixed place for every row, so that seeded starts pick the same ones in every run.
+
+    The rows are few compared with the readings behind them: there are tasks
+    for all cores, and more only if these would get too many rows.
+    """
+    spark, profiles = profiles.sparkSession, cut_lineage(profiles)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most, max(2 * spark.sparkContext.defaultParallelism, profiles.count() // TASK_PROFILES))
+    return cut_lineage(profiles.repartition(tasks, "consumer_id").sortWithinPartitions("consumer_id"))
+
+
 def consumer_segments(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42, starts: int = 10, out_dir: str | None = None) -> DataFrame:
     """Segment consumers by the shape of their day, whatever their size.
 
@@ -32,10 +46,7 @@ def consumer_segments(spark: SparkSession, data_dir: str, k: int = 3, seed: int
     segment's mean profile and number of consumers as the table ``segments``.
     """
     out = RunOutputs(spark, "consumer_segments", out_dir)
-    profiles = day_profiles(clean_readings(spark, data_dir, out.path("cleaning")), read_table(spark, data_dir, "consumers"))
-    # A fixed place for every row: the seeded starts pick the same ones in every run.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    profiles = cut_lineage(profiles.repartition(tasks, "consumer_id").sortWithinPartitions("consumer_id"))
+    profiles = in_fixed_places(day_profiles(clean_readings(spark, data_dir, out.path("cleaning")), read_table(spark, data_dir, "consumers")))
     if profiles.isEmpty():
         placed = profiles.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     else:
