@@ -6,7 +6,9 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 
+from tidewell.operators.relational import count_distinct_rows
 from tidewell.operators.series_models import additive_forecast_frame
+from tidewell.plans.energy import readings_quality_index
 from tidewell.plans.meters import refuse_outliers
 from tidewell.plans.segments import in_fixed_places
 
@@ -53,3 +55,9 @@ def test_few_profiles_lie_in_few_tasks(spark):
     with _setting(spark, "spark.sql.shuffle.partitions", "60"):
         placed = in_fixed_places(profiles)
     assert placed.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism and placed.count() == 500
+
+
+def test_distinct_rows_are_counted_without_copies_of_the_table(spark, sf001):
+    rows = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, None), (None, 2)], "a int, b int")
+    assert count_distinct_rows(rows, ["a", "b"], "n").first().n == 2 and count_distinct_rows(rows, ["a"], "n").first().n == 2
+    assert "Expand" not in _plan(readings_quality_index(spark, sf001))

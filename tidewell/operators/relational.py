@@ -127,3 +127,15 @@ def per_capita(df: DataFrame, by: str, amount: str, exclude: Sequence[str] = ())
     out = kept.groupBy(by).agg(F.count(F.lit(1)).alias("population"), F.sum(amount).alias("amount"))
     return out.where(F.col("population") > 0) \
         .withColumn("per_consumer", F.try_divide(F.col("amount"), F.col("population")))
+
+
+def count_distinct_rows(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
+    """One row: the number of distinct values of ``cols`` without a NULL.
+
+    For values that seldom repeat.  They are moved to their tasks first, as
+    gathering the distinct ones of each input file would hold nearly all rows
+    in memory and move as many.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    known = df.select(*cols).where(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
+    return known.repartition(n, *cols).distinct().agg(F.count(F.lit(1)).alias(out))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewell.functions.numeric import clean_double, energy_demand as demand_expr
 from tidewell.operators.cleaning import add_row_id, downcast, sample_rows
-from tidewell.operators.relational import filter_above_median, first_n, per_capita
+from tidewell.operators.relational import count_distinct_rows, filter_above_median, first_n, per_capita
 from tidewell.sources.generators import sample_values
 from tidewell.operators import series_models as sm
 from tidewell.operators import timeseries as ts
@@ -322,10 +322,10 @@ def readings_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
         + F.coalesce(F.isnan("temperature_c").cast("long"), F.lit(0))
     late = F.col("received_ts") > F.col("reading_ts") + F.expr("INTERVAL 2 HOURS")
     a = raw.agg(F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("__nulls"),
-                F.count_distinct("reading_id").alias("__ids"),
-                F.count_distinct("meter_id", "reading_ts").alias("__slots"),
                 F.count_if(F.col("power_kw") < 0).alias("__neg"),
-                F.count_if(late).alias("__late"))
+                F.count_if(late).alias("__late")) \
+        .crossJoin(count_distinct_rows(raw, ["reading_id"], "__ids")) \
+        .crossJoin(count_distinct_rows(raw, ["meter_id", "reading_ts"], "__slots"))
     rows = F.col("rows")
     out = a.select(
         "rows",
