@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewell.operators.cleaning import drop_missing, impute
 from tidewell.operators.clusters import best_kmeans, centre_distance
 from tidewell.operators.features import min_max_scale, one_hot, pca_scores, reconstruction_error, standardize
+from tidewell.operators.forests import forest_nodes, forest_predictions
 from tidewell.operators.models import (
     bayesian_ridge, contiguous_folds, dbscan_2d, exact_split, isolation_forest_scores,
     recursive_elimination, stratified_folds,
@@ -251,12 +252,10 @@ def forest_default_classifier(spark: SparkSession, data_dir: str, seed: int = 42
 
 def forest_risk_regressor(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Random-forest regression of risk score; predictions for the test rows."""
-    data = _assembled(_split(spark, data_dir))
-    model = RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
-                                  maxDepth=MAX_TREE_DEPTH, seed=seed, labelCol="risk_score",
-                                  **_FOREST_TUNING) \
-        .fit(data.where(F.col("split") == "train"))
-    return model.transform(data.where(F.col("split") == "test")).select("obs_id", "prediction")
+    held = F.when(F.col("split") == "test", 0).otherwise(-1)
+    rows = _split(spark, data_dir).select("obs_id", *FEATURES, "risk_score", "split")
+    pred = forest_predictions(rows, FEATURES, "risk_score", held, [100], [MAX_TREE_DEPTH], len(FEATURES), seed)
+    return pred.select("obs_id", F.col(f"p_100_{MAX_TREE_DEPTH}").alias("prediction"))
 
 
 def risk_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
