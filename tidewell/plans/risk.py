@@ -12,6 +12,8 @@ forests, logistic regression, the perceptron and k-means use MLlib.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -236,6 +238,11 @@ def logistic_default(spark: SparkSession, data_dir: str, c: float = 1.0) -> Data
     return spark.createDataFrame([(t, w, acc) for t, w in coefs], "term string, coef double, test_accuracy double")
 
 
+def _root(n: int) -> int:
+    """How many of ``n`` features a node of a classifier's tree tries."""
+    return math.ceil(math.sqrt(n))
+
+
 def _forest_classifier(trees: int = 100, depth: int = MAX_TREE_DEPTH, seed: int = 42) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
                                   bootstrap=True, seed=seed, labelCol="label", **_FOREST_TUNING)
@@ -243,10 +250,10 @@ def _forest_classifier(trees: int = 100, depth: int = MAX_TREE_DEPTH, seed: int
 
 def forest_default_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Random-forest classifier of default; predictions for the test rows."""
-    data = _assembled(_split(spark, data_dir)).withColumn("label", F.col("defaulted").cast("double"))
-    model = _forest_classifier(seed=seed).fit(data.where(F.col("split") == "train"))
-    pred = model.transform(data.where(F.col("split") == "test"))
-    prob = vector_to_array("probability")[1]
+    held = F.when(F.col("split") == "test", 0).otherwise(-1)
+    rows = _split(spark, data_dir).select("obs_id", *FEATURES, "defaulted", "split")
+    pred = forest_predictions(rows, FEATURES, "defaulted", held, [100], [MAX_TREE_DEPTH], _root(len(FEATURES)), seed)
+    prob = F.col(f"p_100_{MAX_TREE_DEPTH}")
     return pred.select("obs_id", prob.alias("probability"), (prob >= 0.5).cast("int").alias("predicted"))
 
 
