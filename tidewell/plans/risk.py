@@ -243,11 +243,6 @@ def _root(n: int) -> int:
     return math.ceil(math.sqrt(n))
 
 
-def _forest_classifier(trees: int = 100, depth: int = MAX_TREE_DEPTH, seed: int = 42) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
-                                  bootstrap=True, seed=seed, labelCol="label", **_FOREST_TUNING)
-
-
 def forest_default_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Random-forest classifier of default; predictions for the test rows."""
     held = F.when(F.col("split") == "test", 0).otherwise(-1)
@@ -324,28 +319,21 @@ def isolation_forest_risk(spark: SparkSession, data_dir: str, contamination: flo
 
 
 def grid_search_forest(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Forest size x depth grid by 3-fold stratified accuracy; refit and save the best."""
+    """Forest size x depth grid by 3-fold stratified accuracy; refit and save the best.
+
+    The refitted forest is saved as a table of nodes, ``best_model``.
+    """
     out = RunOutputs(spark, "grid_search_forest", out_dir)
-    rows = stratified_folds(_complete(spark, data_dir), "obs_id", "defaulted", 3, seed)
-    data = _assembled(rows).withColumn("label", F.col("defaulted").cast("double")).cache()
-    try:
-        rf = _forest_classifier(seed=seed)
-        grid = ParamGridBuilder().addGrid(rf.numTrees, [10, 50, 100]) \
-            .addGrid(rf.maxDepth, [MAX_TREE_DEPTH, 5, 10]).build()
-        cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold",
-                            evaluator=MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label"),
-                            parallelism=4, seed=seed)
-        model = cv.fit(data)
-        results = []
-        for params, acc in zip(grid, model.avgMetrics):
-            values = {p.name: v for p, v in params.items()}
-            results.append((int(values["numTrees"]), int(values["maxDepth"]), float(acc)))
-        best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
-        final = _forest_classifier(best[0], best[1], seed).fit(data)
-        final.save(out.path("best_model"))
-        out.metric("best", {"trees": best[0], "max_depth": best[1], "mean_accuracy": best[2]})
-        out.flush()
-    finally:
-        data.unpersist()
+    rows = stratified_folds(_complete(spark, data_dir), "obs_id", "defaulted", 3, seed).select("obs_id", *FEATURES, "defaulted", "fold")
+    sizes, depths = [10, 50, 100], [5, 10, MAX_TREE_DEPTH]
+    pred = forest_predictions(rows, FEATURES, "defaulted", F.col("fold"), sizes, depths, _root(len(FEATURES)), seed, folds=3)
+    grid = [(t, d) for t in sizes for d in depths]
+    right = {g: ((F.col("p_%d_%d" % g) > 0.5).cast("int") == F.col("defaulted")).cast("double") for g in grid}
+    means = pred.groupBy("fold").agg(*[F.avg(right[g]).alias("a_%d_%d" % g) for g in grid]).agg(*[F.avg("a_%d_%d" % g) for g in grid]).first()
+    results = [(t, d, a or 0.0) for (t, d), a in zip(grid, means)]
+    best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
+    out.table("best_model", forest_nodes(rows.drop("fold"), FEATURES, "defaulted", best[0], best[1], _root(len(FEATURES)), seed))
+    out.metric("best", {"trees": best[0], "max_depth": best[1], "mean_accuracy": best[2]})
+    out.flush()
     return spark.createDataFrame([(t, d, a, (t, d) == best[:2]) for t, d, a in results],
                                  "trees int, max_depth int, mean_accuracy double, best boolean")
