@@ -7,7 +7,7 @@ training labels ``risk_score`` and ``defaulted``.
 Train and test rows come from one exact, reproducible split (a hashed
 order of obs_id, not ``randomSplit``), so every model job sees the same
 rows on any cluster.  Linear models are solved from distributed Gram sums;
-forests, logistic regression, the perceptron and k-means use MLlib.
+logistic regression, the perceptron and k-means use MLlib.
 """
 
 from __future__ import annotations
@@ -16,14 +16,9 @@ import math
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (
-    LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
-)
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewell.operators.cleaning import drop_missing, impute
@@ -40,10 +35,8 @@ from tidewell.session import read_table
 
 FEATURES = ["volatility", "debt_ratio", "inflation", "rate_change", "liquidity", "leverage",
             "growth", "spread", "beta", "momentum"]
-# Random forests in MLlib cap the tree depth at 30: "unlimited" means that.
+# "Unlimited" for random forests.
 MAX_TREE_DEPTH = 30
-# More memory for statistics means fewer passes for the many nodes of deep trees.
-_FOREST_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 
 
 def _risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,13 +256,11 @@ def forest_risk_regressor(spark: SparkSession, data_dir: str, seed: int = 42) ->
 def risk_feature_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Impurity importance of volatility, debt ratio and inflation for risk score."""
     feats = ["volatility", "debt_ratio", "inflation"]
-    rows = drop_missing(_risk(spark, data_dir), feats)
-    model = RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
-                                  maxDepth=MAX_TREE_DEPTH, seed=seed, labelCol="risk_score",
-                                  **_FOREST_TUNING) \
-        .fit(_assembled(rows, feats))
-    imp = model.featureImportances.toArray()
-    return spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
+    rows = drop_missing(_risk(spark, data_dir), feats).select("obs_id", *feats, "risk_score")
+    nodes = forest_nodes(rows, feats, "risk_score", 100, MAX_TREE_DEPTH, len(feats), seed)
+    gains = {r["feature"]: r["gain"] for r in nodes.where("feature IS NOT NULL").groupBy("feature").agg(F.sum("gain").alias("gain")).collect()}
+    total = sum(gains.values()) or 1.0
+    return spark.createDataFrame([(f, gains.get(f, 0.0) / total) for f in feats], "feature string, importance double")
 
 
 def mlp_default_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
