@@ -90,8 +90,8 @@ class Forest:
     def times(self, rows: pd.DataFrame, tree: int) -> np.ndarray:
         """How often the sample of a tree has each row."""
         salt = _mixed(np.array([self.seed * 1_000_003 + tree], np.uint64))
-        drawn = _mixed(rows["draw"].to_numpy().view(np.uint64) ^ salt) / 2.0**64
-        return np.where(rows["held"].to_numpy() == tree // self.trees, 0, np.searchsorted(_TIMES, drawn, "right"))
+        drawn = _mixed(rows["__draw"].to_numpy().view(np.uint64) ^ salt) / 2.0**64
+        return np.where(rows["__held"].to_numpy() == tree // self.trees, 0, np.searchsorted(_TIMES, drawn, "right"))
 
     def choice(self, tree: int, nodes: np.ndarray) -> np.ndarray:
         """The features that each node tries."""
@@ -159,7 +159,7 @@ def _split_large(forest: Forest, rows: DataFrame, tops: list[Top], limit: int) -
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {}
         for part in batches:
-            codes, y = forest.codes(part), part["y"].to_numpy()
+            codes, y = forest.codes(part), part["__y"].to_numpy()
             for tree, top in enumerate(tops):
                 if not top.open:
                     continue
@@ -214,10 +214,10 @@ def _grown(forest: Forest, rows: DataFrame, schema: str, result, limit: int) ->
 
     def copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            codes, fold = forest.codes(part), part["held"].to_numpy()
+            codes, fold = forest.codes(part), part["__held"].to_numpy()
             full = {name: np.zeros(len(part), kind) for name, kind in kinds.items()}
             full["train"]["codes"] = full["held"]["codes"] = codes
-            full["train"]["y"], full["held"]["row"] = part["y"], part["row"]
+            full["train"]["y"], full["held"]["row"] = part["__y"], part["__row"]
             for tree, top in enumerate(tops):
                 full["train"]["times"] = times = forest.times(part, tree)
                 at = top.places(codes)
@@ -248,21 +248,21 @@ def _grown(forest: Forest, rows: DataFrame, schema: str, result, limit: int) ->
 
 
 def _prepared(forest: Forest, rows: DataFrame, label: str, held: Column) -> tuple[DataFrame, float]:
-    """Rows with ``row``, ``draw``, ``held`` and ``y``, the label less a whole number near its mean, which is returned too.
+    """Rows with ``__row``, ``__draw``, ``__held`` and ``__y``, the label less a whole number near its mean, which is returned too.
 
     Sets what the forest knows of the whole table.
     """
-    stored = cut_lineage(rows.withColumns({"row": F.monotonically_increasing_id(), "held": held.cast("int"), "draw": F.xxhash64(*rows.columns)}))
+    stored = cut_lineage(rows.withColumns({"__row": F.monotonically_increasing_id(), "__held": held.cast("int"), "__draw": F.xxhash64(*rows.columns)}))
     shares = [i / BINS for i in range(1, BINS)]
     found = stored.agg(F.avg(label).alias("mean"), F.var_pop(label).alias("spread"), *[F.percentile_approx(F.col(f).cast("double"), shares).alias(f) for f in forest.features]).first()
     forest.cuts = [np.unique(found[f] or []) for f in forest.features]
     forest.least = 1e-9 * (found["spread"] or 0.0)
     centre = float(round(found["mean"] or 0.0))
-    return stored.withColumn("y", F.col(label).cast("double") - centre), centre
+    return stored.withColumn("__y", F.col(label).cast("double") - centre), centre
 
 
 def _needed(forest: Forest, rows: DataFrame) -> DataFrame:
-    return rows.select("row", "held", "draw", "y", *[F.col(f).cast("double").alias(f) for f in forest.features])
+    return rows.select("__row", "__held", "__draw", "__y", *[F.col(f).cast("double").alias(f) for f in forest.features])
 
 
 def forest_predictions(rows: DataFrame, features: list[str], label: str, held: Column, sizes: list[int], depths: list[int],
@@ -276,11 +276,11 @@ def forest_predictions(rows: DataFrame, features: list[str], label: str, held: C
     stored, centre = _prepared(forest, rows, label, held)
 
     def result(tree: int, row: np.ndarray, values: np.ndarray, levels: list) -> pd.DataFrame:
-        return pd.DataFrame({"row": row, "tree": np.int32(tree % forest.trees)} | {f"v{d}": values[:, i] for i, d in enumerate(depths)})
+        return pd.DataFrame({"__row": row, "tree": np.int32(tree % forest.trees)} | {f"v{d}": values[:, i] for i, d in enumerate(depths)})
 
-    found, _ = _grown(forest, _needed(forest, stored), "row long, tree int, " + ", ".join(f"v{d} double" for d in depths), result, node_rows)
-    means = found.groupBy("row").agg(*[(F.sum(F.when(F.col("tree") < n, F.col(f"v{d}"))) / n + centre).alias(f"p_{n}_{d}") for n in sizes for d in depths])
-    return stored.where(F.col("held") >= 0).join(means, "row").drop("row", "draw", "y")
+    found, _ = _grown(forest, _needed(forest, stored), "__row long, tree int, " + ", ".join(f"v{d} double" for d in depths), result, node_rows)
+    means = found.groupBy("__row").agg(*[(F.sum(F.when(F.col("tree") < n, F.col(f"v{d}"))) / n + centre).alias(f"p_{n}_{d}") for n in sizes for d in depths])
+    return stored.where(F.col("__held") >= 0).join(means, "__row").drop("__row", "__held", "__draw", "__y")
 
 
 def forest_nodes(rows: DataFrame, features: list[str], label: str, trees: int, depth: int, tried: int, seed: int, node_rows: int = NODE_ROWS) -> DataFrame:
