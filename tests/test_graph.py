@@ -1,10 +1,13 @@
 """Bridges and components of small made-up graphs against plain searches."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewell.operators import graph
+from tidewell.session import cut_step
 
 
 def reach(start, links):
@@ -60,3 +63,16 @@ def test_frequent_keys_are_joined_where_they_are(spark, monkeypatch):
     facts = rows.groupBy("k").count().withColumnRenamed("count", "n")
     joined = graph.spread_join(rows, facts, "k", "n", 300)
     assert sorted((r.k, r.v, r.n) for r in joined.collect()) == sorted((0 if i % 3 == 0 else i, i, 100 if i % 3 == 0 else 1) for i in range(300))
+
+
+def test_stored_rounds_have_the_size_they_take(spark, capsys):
+    """Joins and unions of stored rounds neither inflate the size that Spark plans with nor add up partitions."""
+    rows = spark.range(100).select("id", F.col("id").alias("v"))
+    for _ in range(6):
+        rows = cut_step(rows.join(rows.select("id", F.col("v").alias("w")), "id").select("id", "v"))
+        rows = cut_step(rows.where("id < 50").unionByName(rows.where("id >= 50")))
+    rows.explain(mode="cost")
+    size, unit = re.search(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out).groups()
+    assert unit in ("B", "KiB") and float(size) < 1e4
+    assert rows.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.count() == 100
