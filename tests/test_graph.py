@@ -76,3 +76,11 @@ def test_stored_rounds_have_the_size_they_take(spark, capsys):
     assert unit in ("B", "KiB") and float(size) < 1e4
     assert rows.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows.count() == 100
+
+
+def test_small_facts_are_not_broadcast(spark, capsys):
+    """A loop may join them hundreds of times; each broadcast would pass through Spark's driver."""
+    rows = spark.range(300).select(F.col("id").alias("k"))
+    graph.spread_join(rows, rows.groupBy("k").agg(F.count("k").alias("n")), "k", "n", 300).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
