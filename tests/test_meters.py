@@ -128,3 +128,14 @@ def test_what_changed_after_a_month_closed(spark):
     month = dt.date(2026, 1, 1)
     assert got == {1: (month, 3, 8.0, 2.0), 7: (month, 1, 0.0, 1.5), 4: (month, 1, 0.0, 0.0)}
     assert meters.month_corrections(feed.limit(0)).collect() == []
+
+
+def test_tasks_grow_with_the_readings(spark, feed, monkeypatch):
+    """More readings than the tasks of a shuffle should hold are dealt to more of them, with the same result."""
+    few = sorted(map(str, meters.clean_frames(feed)["clean"].collect()))
+    monkeypatch.setattr(meters, "TASK_READINGS", 3)
+    clean = meters.clean_frames(feed)["clean"]
+    assert clean.rdd.getNumPartitions() == -(-feed.count() // 3) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(str, clean.collect())) == few
+    agreed = spark.createDataFrame([(1, 5)], "consumer_id long, contracted_kw long")
+    assert [tuple(r) for r in meters.power_overruns(clean, agreed).collect()] == [(1, 5, 20, 10, 22.0, 12.0, at(5))]
