@@ -62,6 +62,17 @@ def test_one_month_is_replaced_alone(spark, tmp_path):
     assert sorted((r.month, r.consumer_id, r.cost) for r in meters.read_bills(spark, f"{tmp_path}/b").collect()) == [(months[0], 1, 11.0), (months[1], 1, 10.0)]
 
 
+def test_a_month_of_many_bills_is_written_by_several_tasks(spark, tmp_path):
+    bills = spark.range(0, 20_000, 1, 4).selectExpr("id AS consumer_id", "DATE'2026-01-01' AS month", "1.0D AS cost")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    try:
+        meters.store_bills(bills, f"{tmp_path}/b", 1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len([*tmp_path.rglob("*.parquet")]) > 1 and meters.read_bills(spark, f"{tmp_path}/b").count() == 20_000
+
+
 def test_overruns_add_up_all_meters(spark, tables, tmp_path):
     """Both meters draw 9, 12 and 9 kW at 1, 5 and 7 o'clock; at seven other odd hours one draws 6 kW."""
     got = meters.contracted_power_overruns(spark, tables, f"{tmp_path}/o").collect()
@@ -139,3 +150,20 @@ def test_tasks_grow_with_the_readings(spark, feed, monkeypatch):
     assert sorted(map(str, clean.collect())) == few
     agreed = spark.createDataFrame([(1, 5)], "consumer_id long, contracted_kw long")
     assert [tuple(r) for r in meters.power_overruns(clean, agreed).collect()] == [(1, 5, 20, 10, 22.0, 12.0, at(5))]
+
+
+def test_a_large_unknown_consumer_is_no_task_of_its_own(spark, monkeypatch):
+    """Readings of a consumer that no one knows are found by several tasks, those without a meter, too."""
+    rows = [(meter, at(h), 9 if meter != 5 else 1) for meter in [None, *range(40)] for h in range(3)]
+    clean = spark.createDataFrame(rows, "meter_id long, reading_ts timestamp_ntz, consumer_id long")
+    known = spark.createDataFrame([(1, "Ada")], "consumer_id long, name string")
+    monkeypatch.setattr(meters, "TASK_READINGS", 20)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = meters.unbilled_readings(clean, known)
+        parts = [len(p) for p in found.rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(parts) == 7 and sum(parts) == 120 and max(parts) < 60
+    assert sorted(map(str, found.select("meter_id", "reading_ts", "consumer_id").collect())) == sorted(str(r) for r in clean.collect() if r.consumer_id == 9)
